@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.plans import demand
+from jobmart.plans import demand, pipeline, staging
+from jobmart.plans import star as star_plans
 from jobmart.plans.common import posting_skills as _posting_skills
-from jobmart.sources.tables import Deliveries
+from jobmart.session import scratch_path
+from jobmart.sources.tables import POSTINGS, SKILLS, SUMMARIES, Deliveries
 
 
 def posting_skills(spark: SparkSession, root: str) -> DataFrame:
@@ -122,3 +124,98 @@ def skill_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Every normalized skill with its links and raw spellings."""
     d = Deliveries(spark, root)
     return demand.skill_vocabulary(d.skills)
+
+
+
+# Staging, star schema and publishing.  Outputs go to fresh folders under
+# the session's shared checkpoint folder.
+
+
+def stage_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Stage postings and skills; returns the staged jobs table as written."""
+    d = Deliveries(spark, root)
+    return staging.stage_raw(d.postings, d.skills, scratch_path(spark, "staged"))
+
+
+def stage_skills(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the skills delivery; returns the staged table as written."""
+    d = Deliveries(spark, root)
+    path = scratch_path(spark, "staged") + "/skills"
+    return staging.stage_to(staging.stage_skills(d.skills), path)
+
+
+def stage_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the summaries delivery; returns the staged table as written."""
+    d = Deliveries(spark, root)
+    path = scratch_path(spark, "staged") + "/summaries"
+    return staging.stage_to(staging.stage_summaries(d.summaries), path)
+
+
+def _star(spark: SparkSession, root: str) -> star_plans.Star:
+    d = Deliveries(spark, root)
+    return pipeline.build_star_from_raw(d.postings, d.skills)
+
+
+def skills_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Skills rows with their text split into raw tokens."""
+    d = Deliveries(spark, root)
+    return star_plans.skills_dim(staging.stage_skills(d.skills))
+
+
+def explode_skills(spark: SparkSession, root: str) -> DataFrame:
+    """One row per raw skill token."""
+    return star_plans.explode_skills(skills_dim(spark, root))
+
+
+def location_dim(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed location dimension."""
+    return _star(spark, root).locations
+
+
+def date_dim(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed calendar dimension."""
+    return _star(spark, root).dates
+
+
+def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Build and publish the star; returns the fact as published."""
+    d = Deliveries(spark, root)
+    return pipeline.build_and_publish(d.postings, d.skills, scratch_path(spark, "star"))
+
+
+def publish_star_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the four star tables; returns their row counts read back."""
+    target = scratch_path(spark, "published")
+    st = _star(spark, root)
+    star_plans.check_unique_ids(st)
+    star_plans.publish_star(st, target)
+    return star_plans.published_counts(spark, target)
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Stage, model and publish in one call; returns each table's row count."""
+    d = Deliveries(spark, root)
+    base = scratch_path(spark, "refresh")
+    return pipeline.full_refresh(d.postings, d.skills, base + "/staged", base + "/star")
+
+
+def postings_view(spark: SparkSession, root: str) -> DataFrame:
+    """The fact joined back to its dimensions."""
+    return star_plans.postings_view(_star(spark, root))
+
+
+def star_integrity_check(spark: SparkSession, root: str) -> DataFrame:
+    """Null, dangling, duplicate and unused key counts of the built star."""
+    return star_plans.integrity_checks(_star(spark, root))
+
+
+def orc_array_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """The skills dimension written as ORC and read back."""
+    return pipeline.orc_roundtrip(skills_dim(spark, root), scratch_path(spark, "orc") + "/skills_dim")
+
+
+def land_raw_once(spark: SparkSession, root: str) -> DataFrame:
+    """Land the three raw deliveries into a new destination folder."""
+    d = Deliveries(spark, root)
+    tables = {POSTINGS: d.postings, SKILLS: d.skills, SUMMARIES: d.summaries}
+    return pipeline.land_once(spark, tables, scratch_path(spark, "landed"))
