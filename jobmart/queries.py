@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.plans import demand, pipeline, staging
+from jobmart.plans import demand, pipeline, reports, staging
 from jobmart.plans import star as star_plans
 from jobmart.plans.common import posting_skills as _posting_skills
 from jobmart.session import scratch_path
@@ -219,3 +219,83 @@ def land_raw_once(spark: SparkSession, root: str) -> DataFrame:
     d = Deliveries(spark, root)
     tables = {POSTINGS: d.postings, SKILLS: d.skills, SUMMARIES: d.summaries}
     return pipeline.land_once(spark, tables, scratch_path(spark, "landed"))
+
+
+# Reports over the postings delivery.
+
+
+def top_companies(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 employers with most postings."""
+    return reports.top_companies(Deliveries(spark, root).postings)
+
+
+def top_titles_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 most common titles per search country."""
+    return reports.top_titles_by_country(Deliveries(spark, root).postings)
+
+
+def company_footprint(spark: SparkSession, root: str) -> DataFrame:
+    """Each employer's postings, countries, cities and first/last day."""
+    return reports.company_footprint(Deliveries(spark, root).postings)
+
+
+def postings_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Postings per first-seen day with calendar attributes."""
+    return reports.postings_by_date(Deliveries(spark, root).postings)
+
+
+def postings_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Postings, employers and top employer per searched city."""
+    return reports.postings_by_city(Deliveries(spark, root).postings)
+
+
+def work_type_share_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Work-type split of postings per country."""
+    return reports.work_type_share_by_country(Deliveries(spark, root).postings)
+
+
+def level_mix_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Job-level split of postings per searched position."""
+    return reports.level_mix_by_position(Deliveries(spark, root).postings)
+
+
+def scrape_status_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and postings per scraper status flag and state."""
+    return reports.scrape_status_report(Deliveries(spark, root).postings)
+
+
+def processing_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Days from first seen to processed, per country."""
+    return reports.processing_lag(Deliveries(spark, root).postings)
+
+
+def search_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, postings and employers per scraper search."""
+    return reports.search_coverage(Deliveries(spark, root).postings)
+
+
+def title_search_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Postings whose title lacks the searched position."""
+    return reports.title_search_mismatch(Deliveries(spark, root).postings)
+
+
+def duplicate_links_report(spark: SparkSession, root: str) -> DataFrame:
+    """Links delivered more than once."""
+    return reports.duplicate_links_report(Deliveries(spark, root).postings)
+
+
+def reposted_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs posted under several links."""
+    return reports.reposted_jobs(Deliveries(spark, root).postings)
+
+
+def orphan_skills(spark: SparkSession, root: str) -> DataFrame:
+    """Skills rows whose link is not a posting."""
+    d = Deliveries(spark, root)
+    return reports.orphan_skills(d.postings, d.skills)
+
+
+def postings_without_skills(spark: SparkSession, root: str) -> DataFrame:
+    """Postings with no usable skill, and why."""
+    d = Deliveries(spark, root)
+    return reports.postings_without_skills(d.postings, d.skills)
