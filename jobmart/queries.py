@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.plans import demand, pipeline, reports, staging
+from jobmart.plans import deliveries, demand, pipeline, reports, staging
 from jobmart.plans import star as star_plans
 from jobmart.plans.common import posting_skills as _posting_skills
 from jobmart.session import scratch_path
@@ -299,3 +299,38 @@ def postings_without_skills(spark: SparkSession, root: str) -> DataFrame:
     """Postings with no usable skill, and why."""
     d = Deliveries(spark, root)
     return reports.postings_without_skills(d.postings, d.skills)
+
+
+# Deliveries: current versions, merges and incremental refresh.
+
+
+def latest_postings(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per posting link."""
+    return deliveries.latest_postings(Deliveries(spark, root).postings)
+
+
+def upsert_posting_updates(spark: SparkSession, root: str) -> DataFrame:
+    """The postings delivery merged with the later updates delivery."""
+    d = Deliveries(spark, root)
+    return deliveries.merge_delivery(d.postings, d.updates, scratch_path(spark, "merged") + "/postings")
+
+
+def new_postings_in_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Links the updates delivery brings for the first time."""
+    d = Deliveries(spark, root)
+    return deliveries.new_postings_in_delivery(d.postings, d.updates)
+
+
+def changed_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Changed columns of links present in both deliveries."""
+    d = Deliveries(spark, root)
+    return deliveries.changed_postings(d.postings, d.updates)
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Star built from the postings delivery, then brought up to date with
+    the updates delivery; returns the fact after the update."""
+    d = Deliveries(spark, root)
+    store = scratch_path(spark, "star-store")
+    deliveries.create_star_store(d.postings, store)
+    return deliveries.apply_delivery(spark, store, d.updates)
