@@ -73,4 +73,4 @@ def mentions_word(text: Column, term: Column) -> Column:
         F.regexp_replace(term, "\\\\E", "\\\\E\\\\\\\\E\\\\Q"),
         F.lit("\\E(?![\\p{L}\\p{N}])"),
     )
-    return text.rlike(pattern)
+    return F.regexp_like(text, pattern)

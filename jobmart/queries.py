@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.plans import deliveries, demand, pipeline, reports, staging
+from jobmart.plans import deliveries, demand, pipeline, quality, reports, staging, summaries
 from jobmart.plans import star as star_plans
 from jobmart.plans.common import posting_skills as _posting_skills
 from jobmart.session import scratch_path
@@ -334,3 +334,49 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     store = scratch_path(spark, "star-store")
     deliveries.create_star_store(d.postings, store)
     return deliveries.apply_delivery(spark, store, d.updates)
+
+
+# Validation with quarantine tables.
+
+
+def validate_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Postings rows with their rule violations, split into clean and quarantine tables."""
+    base = scratch_path(spark, "validated-postings")
+    validated = quality.validate_postings(Deliveries(spark, root).postings)
+    return quality.split_clean(validated, base + "/clean", base + "/quarantine")
+
+
+def validate_skills(spark: SparkSession, root: str) -> DataFrame:
+    """Skills rows with their rule violations, split into clean and quarantine tables."""
+    d = Deliveries(spark, root)
+    base = scratch_path(spark, "validated-skills")
+    validated = quality.validate_skills(d.skills, d.postings)
+    return quality.split_clean(validated, base + "/clean", base + "/quarantine")
+
+
+# Summary text.
+
+
+def summary_search(spark: SparkSession, root: str) -> DataFrame:
+    """Postings whose summary mentions both 'remote' and 'python'."""
+    d = Deliveries(spark, root)
+    return summaries.summary_search(d.summaries, d.postings)
+
+
+def summary_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Summary counts and word statistics per search country."""
+    d = Deliveries(spark, root)
+    return summaries.summary_stats(d.summaries, d.postings)
+
+
+def skills_from_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Known skills (held by 5+ links) mentioned in each summary."""
+    d = Deliveries(spark, root)
+    return summaries.skills_from_summaries(d.summaries, d.skills)
+
+
+def backfill_skills(spark: SparkSession, root: str) -> DataFrame:
+    """Extracted skills completed from summaries; writes the completed table."""
+    d = Deliveries(spark, root)
+    pairs = summaries.backfill_skills(d.postings, d.skills, d.summaries)
+    return summaries.write_completed(pairs, scratch_path(spark, "backfilled") + "/posting_skills")
