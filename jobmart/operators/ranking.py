@@ -35,3 +35,29 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     """
     head = df.orderBy(*order).limit(k)
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def global_rank(
+    df: DataFrame, order: Sequence[Column], partitions: int, rank_col: str = "rank"
+) -> DataFrame:
+    """Number all rows 1..n by ``order`` without moving them to one task.
+
+    Rows are range-partitioned on the order, numbered within their range,
+    and shifted by the row counts of the ranges before them (one small
+    table of per-range counts).  ``df`` should be materialized (checkpointed)
+    so the ranges are stable between the two passes.
+    """
+    ranged = df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    )
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part",
+        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+    )
+    return (
+        local.join(F.broadcast(offsets), "_part")
+        .withColumn(rank_col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("int"))
+        .drop("_part", "_local", "_off")
+    )

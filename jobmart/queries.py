@@ -11,7 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.plans import deliveries, demand, pipeline, quality, reports, staging, summaries
+from jobmart.plans import (
+    deliveries,
+    demand,
+    graphs,
+    pipeline,
+    quality,
+    reports,
+    sketches,
+    staging,
+    summaries,
+)
 from jobmart.plans import star as star_plans
 from jobmart.plans.common import posting_skills as _posting_skills
 from jobmart.session import scratch_path
@@ -380,3 +390,43 @@ def backfill_skills(spark: SparkSession, root: str) -> DataFrame:
     d = Deliveries(spark, root)
     pairs = summaries.backfill_skills(d.postings, d.skills, d.summaries)
     return summaries.write_completed(pairs, scratch_path(spark, "backfilled") + "/posting_skills")
+
+
+# Sketch-based estimates.
+
+
+def approx_distinct_skills_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct skills per search country."""
+    d = Deliveries(spark, root)
+    return sketches.approx_distinct_skills_by_country(d.postings, d.skills)
+
+
+def approx_postings_by_company(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct postings per employer."""
+    return sketches.approx_postings_by_company(Deliveries(spark, root).postings)
+
+
+def approx_top_skills(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 most demanded skills in one pass."""
+    d = Deliveries(spark, root)
+    return sketches.approx_top_skills(d.postings, d.skills)
+
+
+def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median and 90th percentile processing lag per country."""
+    return sketches.approx_lag_quantiles(Deliveries(spark, root).postings)
+
+
+# The skill co-occurrence graph.
+
+
+def skill_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    """Skill families: components of the graph of skills held together by 20+ postings."""
+    d = Deliveries(spark, root)
+    return graphs.skill_graph_components(d.postings, d.skills)
+
+
+def skill_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Skills ranked by weighted PageRank on the co-occurrence graph."""
+    d = Deliveries(spark, root)
+    return graphs.skill_rank(d.postings, d.skills)
