@@ -18,6 +18,7 @@ from jobmart.plans import (
     pipeline,
     quality,
     reports,
+    similarity,
     sketches,
     staging,
     summaries,
@@ -430,3 +431,17 @@ def skill_rank(spark: SparkSession, root: str) -> DataFrame:
     """Skills ranked by weighted PageRank on the co-occurrence graph."""
     d = Deliveries(spark, root)
     return graphs.skill_rank(d.postings, d.skills)
+
+
+# Similarity joins.
+
+
+def company_skill_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """Top 5 employers with the most alike skill demand, per employer with 50+ postings."""
+    d = Deliveries(spark, root)
+    return similarity.company_skill_similarity(d.postings, d.skills)
+
+
+def summary_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of postings whose summaries are near copies."""
+    return similarity.summary_near_duplicates(Deliveries(spark, root).summaries)
