@@ -15,6 +15,7 @@ from jobmart.plans import (
     deliveries,
     demand,
     graphs,
+    models,
     pipeline,
     quality,
     reports,
@@ -445,3 +446,29 @@ def company_skill_similarity(spark: SparkSession, root: str) -> DataFrame:
 def summary_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of postings whose summaries are near copies."""
     return similarity.summary_near_duplicates(Deliveries(spark, root).summaries)
+
+
+# Learned predictions and title clusters.
+
+
+def predict_job_level(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted job level of held-out postings."""
+    d = Deliveries(spark, root)
+    return models.predict_job_level(d.postings, d.skills)
+
+
+def predict_work_type(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted work type of held-out postings with summaries."""
+    d = Deliveries(spark, root)
+    return models.predict_work_type(d.postings, d.summaries)
+
+
+def skill_extraction_model(spark: SparkSession, root: str) -> DataFrame:
+    """Skills extracted from held-out postings' summaries by learned mention precision."""
+    d = Deliveries(spark, root)
+    return models.skill_extraction_model(d.postings, d.skills, d.summaries)
+
+
+def title_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Job titles grouped into occupation clusters."""
+    return models.title_clusters(Deliveries(spark, root).postings)
