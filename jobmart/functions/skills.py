@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobmart.functions.text import normalize_text
+from jobmart.functions.text import collapse_ws, normalize_text
 
 
 def _col(c: str | Column) -> Column:
@@ -31,6 +31,12 @@ def normalize_skill(c: str | Column) -> Column:
 
 
 def normalized_skill_set(c: str | Column) -> Column:
-    """Distinct non-empty normalized skills of one raw skills text."""
-    tokens = F.transform(split_skills(c), lambda t: normalize_skill(t))
-    return F.array_distinct(F.filter(tokens, lambda t: t != ""))
+    """Distinct non-empty normalized skills of one raw skills text.
+
+    White space is collapsed and letters lower-cased once for the whole
+    text; after that every token's edge white space is at most one ASCII
+    space, so a plain ``trim`` finishes the normalization of each token.
+    """
+    text = F.lower(collapse_ws(_col(c)))
+    tokens = F.transform(F.split(text, ",", -1), lambda t: F.trim(t))
+    return F.when(_col(c) != "", F.array_distinct(F.filter(tokens, lambda t: t != "")))

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.skills import normalize_skill
 from jobmart.functions.text import collapse_ws, mentions_word, strip_ws, word_count
+from jobmart.operators.joins import checked_broadcast_join, materialize
 from jobmart.operators.percentiles import histogram_percentiles
-from jobmart.plans.common import has_link, posting_countries, posting_links, posting_skills
+from jobmart.plans.common import has_link, posting_countries, posting_links, posting_skills, skill_pairs
 from jobmart.sources.sinks import write_table
 
 _NON_ALNUM = "[^\\p{L}\\p{N}]+"
@@ -79,12 +80,8 @@ def summary_stats(summaries: DataFrame, postings: DataFrame) -> DataFrame:
 
 def skill_vocabulary_links(skills: DataFrame, min_links: int = 5) -> DataFrame:
     """Normalized skills held by at least ``min_links`` distinct links."""
-    tokens = skills.select(
-        "job_link", F.explode(F.split(F.col("job_skills"), ",", -1)).alias("token")
-    ).select("job_link", normalize_skill("token").alias("skill"))
     return (
-        tokens.filter((F.col("skill") != "") & has_link())
-        .distinct()
+        skill_pairs(skills.filter(has_link()))
         .groupBy("skill")
         .agg(F.count(F.lit(1)).alias("links"))
         .filter(F.col("links") >= min_links)
@@ -105,25 +102,30 @@ def skills_from_summaries(summaries: DataFrame, skills: DataFrame, min_links: in
     at least ``min_links`` links.
     """
     keyed = _keyed_vocabulary(skill_vocabulary_links(skills, min_links))
+    # De-duplicate the raw texts first: the shuffle spreads the texts over
+    # tasks before the costly normalization and word splitting run.
     texts = (
         summaries.filter(F.col("job_summary").isNotNull())
-        .select("job_link", normalized_summary("job_summary").alias("text"))
+        .select("job_link", "job_summary")
         .distinct()
+        .select("job_link", normalized_summary("job_summary").alias("text"))
     )
     words = texts.select(
         "job_link",
         "text",
         F.explode(F.array_distinct(F.filter(F.split("text", _NON_ALNUM), lambda w: w != ""))).alias("word"),
     )
-    candidates = words.join(keyed.filter(F.col("word").isNotNull()).select("word", "skill"), "word")
-    candidates = candidates.select("job_link", "text", "skill")
+    keyed, _ = materialize(keyed, "vocabulary")
+    candidates = checked_broadcast_join(
+        words, keyed.filter(F.col("word").isNotNull()).select("word", "skill"), "word"
+    ).select("job_link", "text", "skill")
     symbols = keyed.filter(F.col("word").isNull()).select("first_char", "skill")
     if symbols.limit(1).count() > 0:
         chars = texts.select(
             "job_link", "text", F.explode(F.array_distinct(F.split("text", ""))).alias("first_char")
         )
         candidates = candidates.unionByName(
-            chars.join(symbols, "first_char").select("job_link", "text", "skill")
+            checked_broadcast_join(chars, symbols, "first_char").select("job_link", "text", "skill")
         )
     return (
         candidates.filter(mentions_word(F.col("text"), F.col("skill")))

@@ -15,8 +15,14 @@ from pyspark.sql import SparkSession
 
 # Settings every jobmart session wants: adaptive execution (runtime
 # coalescing and skew splitting), UTC for any timestamp rendering, and no UI.
+# Joins are broadcast only on sizes measured at run time: the planner's
+# file-based estimate misses rows multiplied by explode, so the static
+# threshold is off and adaptive execution converts a join to a broadcast
+# once a side's shuffle output is known to be small.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
