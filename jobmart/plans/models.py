@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.text import WHITESPACE_CLASS, normalize_text, strip_ws
+from jobmart.operators.ranking import top_k_per_group
 from jobmart.plans.common import posting_skills
 from jobmart.plans.deliveries import latest_postings
 from jobmart.plans.summaries import skills_from_summaries
@@ -64,7 +65,7 @@ def _fit_predict(examples: DataFrame, label_col: str) -> DataFrame:
     test = examples.filter(F.col("held_out")).drop(label_col)
     indexer = StringIndexer(inputCol=label_col, outputCol="label", stringOrderType="alphabetAsc").fit(train)
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
-    lr = LogisticRegression(maxIter=30, regParam=0.01, family="multinomial", tol=1e-4)
+    lr = LogisticRegression(maxIter=12, regParam=0.01, family="multinomial", tol=1e-4)
     model = lr.fit(tf.transform(indexer.transform(train)))
     scored = model.transform(tf.transform(test))
     to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
@@ -185,3 +186,21 @@ def title_clusters(postings: DataFrame) -> DataFrame:
     per_title = rows.groupBy("title", "cluster").agg(F.count_distinct("job_link").alias("postings"))
     per_cluster = rows.groupBy("cluster").agg(F.count_distinct("job_link").alias("cluster_postings"))
     return per_title.join(per_cluster, "cluster").select("title", "cluster", "postings", "cluster_postings")
+
+
+def skills_by_title_cluster(postings: DataFrame, skills: DataFrame, k: int = 10) -> DataFrame:
+    """Top k skills per occupation cluster: postings belong to the cluster of
+    every title on their rows; counts are distinct postings."""
+    title = normalize_text("job_title")
+    core = title_core(title)
+    pairs = (
+        postings.filter(F.col("job_link").isNotNull() & (F.col("job_link") != ""))
+        .select("job_link", F.when(core != "", core).otherwise(title).alias("cluster"))
+        .filter(F.col("cluster") != "")
+        .distinct()
+    )
+    counts = pairs.join(posting_skills(postings, skills), "job_link").groupBy("cluster", "skill").agg(
+        F.count(F.lit(1)).alias("postings")
+    )
+    ranked = top_k_per_group(counts, ["cluster"], [F.col("postings").desc(), F.col("skill").asc()], k)
+    return ranked.select("cluster", F.col("rank").cast("int"), "skill", "postings")

@@ -472,3 +472,9 @@ def skill_extraction_model(spark: SparkSession, root: str) -> DataFrame:
 def title_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Job titles grouped into occupation clusters."""
     return models.title_clusters(Deliveries(spark, root).postings)
+
+
+def skills_by_title_cluster(spark: SparkSession, root: str) -> DataFrame:
+    """Top 10 skills per occupation cluster of job titles."""
+    d = Deliveries(spark, root)
+    return models.skills_by_title_cluster(d.postings, d.skills)

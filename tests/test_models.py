@@ -69,3 +69,33 @@ def test_title_core_removes_rank_and_qualifiers(spark):
     df = spark.createDataFrame([(t,) for t in titles], "t string")
     got = [r.c for r in df.select(models.title_core(F.col("t")).alias("c")).collect()]
     assert got == ["data engineer", "payroll specialist", "sales", "registered nurse", "software engineer", ""]
+
+
+def test_skills_by_title_cluster_matches_brute_force(spark, odd):
+    from collections import defaultdict
+
+    from jobmart.plans.common import posting_skills
+
+    d = Deliveries(spark, odd)
+    cores = d.postings.select(
+        "job_link", F.when(models.title_core(models.normalize_text("job_title")) != "",
+                           models.title_core(models.normalize_text("job_title")))
+        .otherwise(models.normalize_text("job_title")).alias("cluster")
+    ).collect()
+    clusters = defaultdict(set)
+    for r in cores:
+        if r.job_link and r.cluster:
+            clusters[r.job_link].add(r.cluster)
+    counts = defaultdict(int)
+    for r in posting_skills(d.postings, d.skills).collect():
+        for c in clusters.get(r.job_link, ()):
+            counts[(c, r.skill)] += 1
+    expected = {}
+    by_cluster = defaultdict(list)
+    for (c, s), n in counts.items():
+        by_cluster[c].append((-n, s))
+    for c, items in by_cluster.items():
+        for i, (n, s) in enumerate(sorted(items)[:10], 1):
+            expected[(c, i)] = (s, -n)
+    got = {(r.cluster, r.rank): (r.skill, r.postings) for r in models.skills_by_title_cluster(d.postings, d.skills).collect()}
+    assert got == expected
