@@ -66,7 +66,10 @@ def skill_pairs(skills: DataFrame) -> DataFrame:
 def posting_skills(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """Distinct (job_link, skill) pairs of the postings delivery.
 
-    Pairs are deduplicated before they are matched to postings, so the join
-    on ``job_link`` only ever sees one row per pair.
+    Pairs are de-duplicated (map-side first) before they are matched to
+    postings, so the join on ``job_link`` sees at most one row per pair even
+    for a link repeated in a large share of the rows.  The match is an inner
+    join with the distinct links rather than a semi-join: the optimizer would
+    push a semi-join below the de-duplication and shuffle raw rows by link.
     """
-    return skill_pairs(skills).join(posting_links(postings), "job_link", "left_semi")
+    return skill_pairs(skills).join(posting_links(postings), "job_link")
