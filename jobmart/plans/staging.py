@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from jobmart.functions.parsing import parse_bool_word, parse_date10
 from jobmart.functions.text import empty_to_null
 from jobmart.schemas import (
+    FLAG_COLUMNS,
     POSTING_COLUMNS,
     POSTING_DROPS,
     POSTING_RENAMES,
@@ -40,18 +41,34 @@ def bind_summaries(raw: DataFrame) -> DataFrame:
 
 
 def parse_postings(raw: DataFrame) -> DataFrame:
-    """Typed postings with the raw names: empty to null, dates and flags parsed."""
+    """Typed postings with the raw names: empty to null, the two dates and the
+    three flags parsed."""
     cols = []
     for name in POSTING_COLUMNS:
         value = empty_to_null(name)
         if name in DATE_COLUMNS:
             value = parse_date10(value)
-        elif name == "got_summary":
+        elif name in FLAG_COLUMNS:
             value = parse_bool_word(value)
         cols.append(value.alias(name))
     return bind_postings(raw).select(*cols)
 
 
+def rename_postings(raw: DataFrame) -> DataFrame:
+    """Typed postings with the five staging renames applied, all 14 columns kept."""
+    return parse_postings(raw).withColumnsRenamed(POSTING_RENAMES)
+
+
+def drop_posting_columns(renamed: DataFrame) -> DataFrame:
+    """Drop the four columns staging does not keep."""
+    return renamed.drop(*POSTING_DROPS).select(*STAGED_JOB_COLUMNS)
+
+
+def rename_skills(raw: DataFrame) -> DataFrame:
+    """The skills delivery with ``job_skills`` renamed ``skills_list``, text as is."""
+    return bind_skills(raw).withColumnsRenamed({"job_skills": "skills_list"})
+
+
 def stage_postings(raw: DataFrame) -> DataFrame:
     """The staged ``jobs`` table: typed, five columns renamed, four dropped."""
     typed = parse_postings(raw).drop(*POSTING_DROPS)

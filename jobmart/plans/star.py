@@ -30,10 +30,20 @@ def location_id(*key_cols: str) -> F.Column:
     return natural_key_id(*(key_cols or LOCATION_KEY))
 
 
+def distinct_locations(jobs: DataFrame) -> DataFrame:
+    """Distinct (default_job_location, city, country); nulls group together."""
+    return jobs.select(*LOCATION_KEY).distinct()
+
+
+def distinct_dates(jobs: DataFrame) -> DataFrame:
+    """Distinct first-seen dates, null included."""
+    return jobs.select("first_seen").distinct()
+
+
 def location_dim(jobs: DataFrame) -> DataFrame:
     """One keyed row per distinct (default_job_location, city, country);
     null equals null here, so triples holding nulls form their own rows."""
-    return jobs.select(*LOCATION_KEY).distinct().withColumn("location_id", location_id())
+    return distinct_locations(jobs).withColumn("location_id", location_id())
 
 
 def date_dim(jobs: DataFrame) -> DataFrame:
@@ -44,8 +54,7 @@ def date_dim(jobs: DataFrame) -> DataFrame:
     """
     d = F.col("first_seen")
     return (
-        jobs.select("first_seen")
-        .distinct()
+        distinct_dates(jobs)
         .select(
             "first_seen",
             date_id(d).alias("date_id"),
@@ -92,8 +101,16 @@ def lookup_location_key(jobs: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def lookup_date_key(jobs: DataFrame, dates: DataFrame) -> DataFrame:
-    """Attach ``date_id`` by a left equi-join on ``first_seen``."""
-    return jobs.join(dates.select("first_seen", "date_id"), "first_seen", "left")
+    """Attach ``date_id`` by a left equi-join on ``first_seen``, keeping the
+    left side's columns in their order (null dates never match)."""
+    d = dates.select(F.col("first_seen").alias("_d_first_seen"), "date_id")
+    joined = jobs.join(d, jobs["first_seen"] == d["_d_first_seen"], "left")
+    return joined.select(*jobs.columns, "date_id")
+
+
+def lookup_keys(jobs: DataFrame, locations: DataFrame, dates: DataFrame) -> DataFrame:
+    """Staged jobs with both dimension keys attached by lookup joins."""
+    return lookup_date_key(lookup_location_key(jobs, locations), dates)
 
 
 @dataclass(frozen=True)

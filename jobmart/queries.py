@@ -478,3 +478,89 @@ def skills_by_title_cluster(spark: SparkSession, root: str) -> DataFrame:
     """Top 10 skills per occupation cluster of job titles."""
     d = Deliveries(spark, root)
     return models.skills_by_title_cluster(d.postings, d.skills)
+
+
+# Single steps of the staging and star jobs, each run over the whole tables.
+
+
+def rename_skills(spark: SparkSession, root: str) -> DataFrame:
+    """Skills rows with the skills text renamed ``skills_list``."""
+    return staging.rename_skills(Deliveries(spark, root).skills)
+
+
+def rename_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Typed postings with the five staging renames, all 14 columns."""
+    return staging.rename_postings(Deliveries(spark, root).postings)
+
+
+def drop_posting_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Renamed postings without the four columns staging drops."""
+    return staging.drop_posting_columns(staging.rename_postings(Deliveries(spark, root).postings))
+
+
+def parquet_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """Staged jobs written twice to one Parquet path; the second write replaces the first."""
+    path = scratch_path(spark, "overwrite") + "/jobs"
+    jobs = staging.stage_postings(Deliveries(spark, root).postings)
+    staging.stage_to(jobs.limit(0), path)
+    return staging.stage_to(jobs, path)
+
+
+def parquet_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The staged skills table read back from Parquet with its stored schema."""
+    path = scratch_path(spark, "staged") + "/skills"
+    staging.stage_to(staging.stage_skills(Deliveries(spark, root).skills), path)
+    return spark.read.parquet(path)
+
+
+def publish_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The four star tables published as ORC files; row counts read back."""
+    target = scratch_path(spark, "published-orc")
+    st = _star(spark, root)
+    star_plans.check_unique_ids(st)
+    star_plans.publish_star(st, target, fmt="orc")
+    return star_plans.published_counts(spark, target, fmt="orc")
+
+
+def split_skills(spark: SparkSession, root: str) -> DataFrame:
+    """Skills rows with the skills text split into raw tokens."""
+    return skills_dim(spark, root)
+
+
+def distinct_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct location triples of the staged jobs."""
+    return star_plans.distinct_locations(staging.stage_postings(Deliveries(spark, root).postings))
+
+
+def distinct_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct first-seen dates of the staged jobs."""
+    return star_plans.distinct_dates(staging.stage_postings(Deliveries(spark, root).postings))
+
+
+def _jobs_and_dims(spark: SparkSession, root: str):
+    jobs = staging.stage_postings(Deliveries(spark, root).postings)
+    return jobs, star_plans.location_dim(jobs), star_plans.date_dim(jobs)
+
+
+def lookup_location_key(spark: SparkSession, root: str) -> DataFrame:
+    """Staged jobs with ``location_id`` attached by a left join on the three location columns."""
+    jobs, locations, _ = _jobs_and_dims(spark, root)
+    return star_plans.lookup_location_key(jobs, locations)
+
+
+def lookup_date_key(spark: SparkSession, root: str) -> DataFrame:
+    """Staged jobs with ``date_id`` attached by a left join on ``first_seen``."""
+    jobs, _, dates = _jobs_and_dims(spark, root)
+    return star_plans.lookup_date_key(jobs, dates)
+
+
+def project_after_join(spark: SparkSession, root: str) -> DataFrame:
+    """Staged jobs after both key lookups: location columns first, then the
+    other staged columns, ``location_id`` and ``date_id``."""
+    jobs, locations, dates = _jobs_and_dims(spark, root)
+    return star_plans.lookup_keys(jobs, locations, dates)
+
+
+def jobs_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The postings fact, computed without publishing."""
+    return _star(spark, root).fact
