@@ -7,6 +7,7 @@ the ``TEST_DATA_DIR`` environment variable.
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 
@@ -18,7 +19,11 @@ def spark():
     session = build_session(
         "jobmart-tests",
         master="local[*]",
-        **{"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"},
+        **{
+            "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "8",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="jobmart-warehouse-"),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -73,3 +73,24 @@ def test_orc_roundtrip_keeps_empty_tokens_and_null_arrays(spark, tmp_path):
     )
     back = pipeline.orc_roundtrip(df, str(tmp_path / "orc"))
     assert _sorted_rows(back) == _sorted_rows(df)
+
+
+def test_publish_to_catalog_replaces_tables(spark, odd, tmp_path):
+    from jobmart.plans.star import publish_star
+
+    location = (tmp_path / "warehouse").as_uri()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS jobmart_publish_test LOCATION '{location}'")
+    d = Deliveries(spark, odd)
+    star = pipeline.build_star_from_raw(d.postings, d.skills)
+    publish_table(spark.range(3).toDF("other"), "jobmart_publish_test", "date_dim", catalog=True)
+    publish_star(star, "jobmart_publish_test", catalog=True)
+    counts = dict(tuple(r) for r in published_counts(spark, "jobmart_publish_test", catalog=True).collect())
+    assert counts == {
+        "jobs_fact_table": d.postings.count(),
+        "skills_dim": d.skills.count(),
+        "location_dim": star.locations.count(),
+        "date_dim": star.dates.count(),
+    }
+    assert spark.table("jobmart_publish_test.date_dim").columns[:2] == ["first_seen", "date_id"]
+    back = spark.table("jobmart_publish_test.skills_dim")
+    assert back.filter("skills_list IS NULL").count() == d.skills.filter("job_skills IS NULL OR job_skills = ''").count()
