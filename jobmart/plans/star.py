@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.keys import date_id, natural_key_id
 from jobmart.functions.skills import split_skills
-from jobmart.schemas import DATE_DIM_COLUMNS, FACT_COLUMNS, LOCATION_KEY
+from jobmart.schemas import FACT_COLUMNS, LOCATION_KEY
 from jobmart.sources.sinks import publish_table, read_published
 
 STAR_TABLES = ("jobs_fact_table", "skills_dim", "location_dim", "date_dim")

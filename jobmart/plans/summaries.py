@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.skills import normalize_skill
 from jobmart.functions.text import collapse_ws, mentions_word, strip_ws, word_count
 from jobmart.operators.joins import checked_broadcast_join, materialize
 from jobmart.operators.percentiles import histogram_percentiles
