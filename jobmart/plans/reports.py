@@ -284,14 +284,11 @@ def duplicate_links_report(postings: DataFrame) -> DataFrame:
 
 def reposted_jobs(postings: DataFrame) -> DataFrame:
     """Same employer, title and location (normalized) under several links."""
-    def norm(c: str) -> Column:
-        return normalize_text(c)
-
     rows = postings.filter(has_link()).select(
         "job_link",
-        norm("company").alias("company"),
-        norm("job_title").alias("title"),
-        norm("job_location").alias("location"),
+        normalize_text("company").alias("company"),
+        normalize_text("job_title").alias("title"),
+        normalize_text("job_location").alias("location"),
         parse_date10("first_seen").alias("day"),
     ).filter((F.col("company") != "") & (F.col("title") != "") & (F.col("location") != ""))
     return (

@@ -11,6 +11,7 @@ staging is a pure projection: no shuffle, one pass over the input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+
 from jobmart.functions.parsing import parse_bool_word, parse_date10
 from jobmart.functions.text import empty_to_null
 from jobmart.schemas import (
