@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.skills import normalize_skill
 from jobmart.functions.text import non_blank
+from jobmart.operators.joins import materialize
 from jobmart.operators.ranking import top_k, top_k_per_group
 from jobmart.plans.common import (
     has_link,
@@ -318,8 +319,14 @@ def frequent_skill_pairs(pairs: DataFrame, min_postings: int) -> tuple[DataFrame
 
 
 def skill_cooccurrence(postings: DataFrame, skills: DataFrame, min_postings: int = 10) -> DataFrame:
-    """Pairs of skills held together by at least ``min_postings`` postings."""
-    together, support = frequent_skill_pairs(posting_skills(postings, skills), min_postings)
+    """Pairs of skills held together by at least ``min_postings`` postings.
+
+    The (posting, skill) pairs feed the support counts, the pruning and both
+    sides of the self-join, so they are written once under the checkpoint
+    folder and read back rather than recomputed for each branch.
+    """
+    pairs, _ = materialize(posting_skills(postings, skills), "posting-skills")
+    together, support = frequent_skill_pairs(pairs, min_postings)
     sa = support.select(F.col("skill").alias("skill_a"), F.col("postings").alias("postings_a"))
     sb = support.select(F.col("skill").alias("skill_b"), F.col("postings").alias("postings_b"))
     return together.join(sa, "skill_a").join(sb, "skill_b").select(

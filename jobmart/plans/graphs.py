@@ -31,7 +31,7 @@ class SkillGraph:
 
 
 def skill_graph(postings: DataFrame, skills: DataFrame, min_postings: int = 20) -> SkillGraph:
-    pairs, support = frequent_skill_pairs(posting_skills(postings, skills), min_postings)
+    pairs, support = frequent_skill_pairs(_materialize(posting_skills(postings, skills)), min_postings)
     nodes = support.filter(F.col("postings") >= min_postings).select("skill")
     forward = pairs.select(F.col("skill_a").alias("src"), F.col("skill_b").alias("dst"), F.col("postings").alias("weight"))
     backward = forward.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
