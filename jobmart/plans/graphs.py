@@ -137,5 +137,8 @@ def skill_rank(postings: DataFrame, skills: DataFrame, min_postings: int = 20) -
     by score descending then skill."""
     scores = _materialize(weighted_pagerank(skill_graph(postings, skills, min_postings)))
     partitions = max(1, scores.sparkSession.sparkContext.defaultParallelism)
-    ranked = global_rank(scores, [F.col("score").desc(), F.col("skill").asc()], partitions)
+    # Scores equal in exact arithmetic (skills always requested together) can
+    # differ in the last bits; ranking on 12 decimals, far below the
+    # convergence tolerance, lets such ties fall back to the skill order.
+    ranked = global_rank(scores, [F.round("score", 12).desc(), F.col("skill").asc()], partitions)
     return ranked.select("skill", "score", "rank")

@@ -99,6 +99,6 @@ def test_pagerank_matches_power_iteration(spark, sf001):
     assert set(got) == set(expected)
     assert max(abs(got[k] - expected[k]) for k in got) < 1e-9
     assert abs(sum(got.values()) - 1) < 1e-9
-    order = sorted(expected, key=lambda k: (-expected[k], k))
+    order = sorted(expected, key=lambda k: (-round(expected[k], 12), k))
     assert [r.skill for r in sorted(rows, key=lambda r: r.rank)] == order
     assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
