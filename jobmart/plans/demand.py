@@ -334,6 +334,27 @@ def skill_cooccurrence(postings: DataFrame, skills: DataFrame, min_postings: int
     )
 
 
+def skill_pair_lift(
+    postings: DataFrame, skills: DataFrame, min_postings: int = 10, k: int = 50
+) -> DataFrame:
+    """Skill pairs held together by at least ``min_postings`` postings, ranked
+    by lift: how much more often they co-occur than if independent,
+    (n_ab * N) / (n_a * n_b) with N the postings having any skill.  Lift
+    separates real affinity from two skills that are simply common."""
+    pairs, _ = materialize(posting_skills(postings, skills), "posting-skills")
+    together, support = frequent_skill_pairs(pairs, min_postings)
+    n = pairs.select(F.count_distinct("job_link")).scalar()
+    sa = support.select(F.col("skill").alias("skill_a"), F.col("postings").alias("postings_a"))
+    sb = support.select(F.col("skill").alias("skill_b"), F.col("postings").alias("postings_b"))
+    scored = together.join(sa, "skill_a").join(sb, "skill_b").withColumn(
+        "lift", (F.col("postings") * n) / (F.col("postings_a") * F.col("postings_b"))
+    )
+    ranked = top_k(scored, [F.col("lift").desc(), F.col("skill_a").asc(), F.col("skill_b").asc()], k)
+    return ranked.select(
+        F.col("rank").cast("int"), "skill_a", "skill_b", "postings", F.col("lift").cast("double")
+    )
+
+
 def skill_vocabulary(skills: DataFrame) -> DataFrame:
     """Every normalized skill with its links, raw spellings and commonest spelling."""
     tokens = skills.select(

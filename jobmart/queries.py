@@ -564,3 +564,9 @@ def project_after_join(spark: SparkSession, root: str) -> DataFrame:
 def jobs_fact(spark: SparkSession, root: str) -> DataFrame:
     """The postings fact, computed without publishing."""
     return _star(spark, root).fact
+
+
+def skill_pair_lift(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 skill pairs (10+ shared postings) most over-represented together."""
+    d = Deliveries(spark, root)
+    return demand.skill_pair_lift(d.postings, d.skills)

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobmart.functions.parsing import parse_date10, processed_instant
 from jobmart.functions.text import non_blank
+from jobmart.operators.joins import materialize
 from jobmart.plans.common import has_link, skill_pairs
 from jobmart.plans.quality import validate_postings
 from jobmart.plans.staging import stage_postings
@@ -42,6 +43,14 @@ def postings_stream(spark: SparkSession, source: str, files_per_batch: int = 1)
     )
 
 
+def static_skill_pairs(skills: DataFrame) -> DataFrame:
+    """The skills table's distinct (job_link, skill) pairs, written once
+    under the checkpoint folder: every micro-batch joins against these files
+    instead of re-deriving the pairs from the raw skills text."""
+    pairs, _ = materialize(skill_pairs(skills), "stream-skill-pairs")
+    return pairs
+
+
 def _start(
     df: DataFrame,
     sink: Callable[[DataFrame, int], None],
@@ -146,7 +155,7 @@ def start_skill_counts_by_country(
         .filter(F.col("country").isNotNull())
         .dropDuplicates(["job_link", "country"])
     )
-    counts = pairs.join(skill_pairs(skills), "job_link").groupBy("country", "skill").agg(
+    counts = pairs.join(static_skill_pairs(skills), "job_link").groupBy("country", "skill").agg(
         F.count(F.lit(1)).alias("postings")
     )
     return _start(counts, batch_writer(out), checkpoint, "update", available_now)
@@ -205,7 +214,7 @@ def start_skill_first_seen(
         .select("job_link", parse_date10("first_seen").alias("day"))
         .filter(F.col("day").isNotNull())
     )
-    first = days.join(skill_pairs(skills), "job_link").groupBy("skill").agg(
+    first = days.join(static_skill_pairs(skills), "job_link").groupBy("skill").agg(
         F.min(F.struct(F.col("day"), F.col("job_link"))).alias("_first")
     )
     flat = first.select("skill", F.col("_first.day").alias("first_day"), F.col("_first.job_link").alias("first_link"))
@@ -214,3 +223,28 @@ def start_skill_first_seen(
 
 def skill_first_seen_table(spark: SparkSession, out: str) -> DataFrame:
     return read_latest(spark, out, ["skill"]).select("skill", "first_day", "first_link")
+
+
+def start_company_postings(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    files_per_batch: int = 1,
+) -> StreamingQuery:
+    """Running distinct postings per employer (trimmed, case kept); repeated
+    or re-scraped rows of a known posting never count it twice."""
+    pairs = (
+        postings_stream(spark, source, files_per_batch)
+        .filter(has_link())
+        .select("job_link", non_blank("company").alias("company"))
+        .filter(F.col("company").isNotNull())
+        .dropDuplicates(["job_link", "company"])
+    )
+    counts = pairs.groupBy("company").agg(F.count(F.lit(1)).alias("postings"))
+    return _start(counts, batch_writer(out), checkpoint, "update", available_now)
+
+
+def company_postings_table(spark: SparkSession, out: str) -> DataFrame:
+    return read_latest(spark, out, ["company"]).select("company", "postings")
