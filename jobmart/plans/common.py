@@ -66,10 +66,16 @@ def skill_pairs(skills: DataFrame) -> DataFrame:
 def posting_skills(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """Distinct (job_link, skill) pairs of the postings delivery.
 
+    ``skills`` is the raw skills delivery, or the pairs themselves as
+    written earlier (a table with a ``skill`` column): jobs computing many
+    reports derive the pairs once and pass them to every plan.
+
     Pairs are de-duplicated (map-side first) before they are matched to
     postings, so the join on ``job_link`` sees at most one row per pair even
     for a link repeated in a large share of the rows.  The match is an inner
     join with the distinct links rather than a semi-join: the optimizer would
     push a semi-join below the de-duplication and shuffle raw rows by link.
     """
+    if "skill" in skills.columns:
+        return skills.select("job_link", "skill")
     return skill_pairs(skills).join(posting_links(postings), "job_link")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.skills import normalize_skill
 from jobmart.functions.text import non_blank
 from jobmart.operators.joins import materialize
+from jobmart.sources.sinks import write_table
 from jobmart.operators.ranking import top_k, top_k_per_group
 from jobmart.plans.common import (
     has_link,
@@ -378,3 +379,41 @@ def skill_vocabulary(skills: DataFrame) -> DataFrame:
             "top_spelling",
         )
     )
+
+
+def refresh_dashboard(postings: DataFrame, skills: DataFrame, out: str) -> DataFrame:
+    """Write the skill-demand dashboard tables under ``out``, each replacing
+    its previous version, and return (table_name, rows) as written.
+
+    The (posting, skill) pairs, the most expensive input of every report,
+    are derived once and written to ``<out>/posting_skills``; every report
+    then reads those files instead of exploding the skills text again.
+    """
+    spark = postings.sparkSession
+    base = out.rstrip("/")
+    write_table(posting_skills(postings, skills), f"{base}/posting_skills")
+    pairs = spark.read.parquet(f"{base}/posting_skills")
+    reports = {
+        "top_skills": top_skills(postings, pairs),
+        "top_skills_by_country": top_skills_by_country(postings, pairs),
+        "top_skills_by_city": top_skills_by_city(postings, pairs),
+        "top_skills_by_search_position": top_skills_by_column(postings, pairs, "search_position"),
+        "top_skills_by_level": top_skills_by_column(postings, pairs, "job_level"),
+        "top_skills_by_work_type": top_skills_by_column(postings, pairs, "job_type"),
+        "company_view": company_view(postings, pairs),
+        "skill_share_by_country": skill_share_by_country(postings, pairs),
+        "skill_monthly_trend": skill_monthly_trend(postings, pairs),
+    }
+    for name, df in reports.items():
+        write_table(df, f"{base}/{name}")
+    written = ["posting_skills", *reports]
+    parts = [
+        spark.read.parquet(f"{base}/{name}")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("table_name"), "rows")
+        for name in written
+    ]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result

@@ -570,3 +570,9 @@ def skill_pair_lift(spark: SparkSession, root: str) -> DataFrame:
     """The 50 skill pairs (10+ shared postings) most over-represented together."""
     d = Deliveries(spark, root)
     return demand.skill_pair_lift(d.postings, d.skills)
+
+
+def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Write all skill-demand dashboard tables from one derivation of the skill pairs."""
+    d = Deliveries(spark, root)
+    return demand.refresh_dashboard(d.postings, d.skills, scratch_path(spark, "dashboard"))

@@ -94,3 +94,19 @@ def test_publish_to_catalog_replaces_tables(spark, odd, tmp_path):
     assert spark.table("jobmart_publish_test.date_dim").columns[:2] == ["first_seen", "date_id"]
     back = spark.table("jobmart_publish_test.skills_dim")
     assert back.filter("skills_list IS NULL").count() == d.skills.filter("job_skills IS NULL OR job_skills = ''").count()
+
+
+def test_dashboard_refresh_equals_single_reports(spark, odd, tmp_path):
+    from jobmart import queries
+    from jobmart.plans.demand import refresh_dashboard
+
+    d = Deliveries(spark, odd)
+    out = str(tmp_path / "dash")
+    counts = dict(tuple(r) for r in refresh_dashboard(d.postings, d.skills, out).collect())
+    for name in ("top_skills", "top_skills_by_country", "top_skills_by_city", "company_view",
+                 "skill_share_by_country", "skill_monthly_trend", "top_skills_by_level"):
+        single = getattr(queries, name)(spark, odd)
+        written = spark.read.parquet(f"{out}/{name}")
+        assert _sorted_rows(written.select(*single.columns)) == _sorted_rows(single)
+        assert counts[name] == single.count()
+    assert counts["posting_skills"] == queries.posting_skills(spark, odd).count()
