@@ -64,3 +64,26 @@ def test_top_k_per_group_breaks_ties_by_order(spark, data, k):
         ordered = sorted((r for r in data if r[0] == g), key=lambda r: (-r[1], r[2]))
         expected += [(g, i + 1, r[1], r[2]) for i, r in enumerate(ordered[:k])]
     assert got == sorted(expected)
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_checked_broadcast_join_uses_measured_size(spark):
+    from jobmart.operators.joins import checked_broadcast_join
+
+    large = spark.range(1000).select((F.col("id") % 10).alias("k"), F.col("id").alias("v"))
+    small = spark.range(10).select(F.col("id").alias("k"), (F.col("id") * 2).alias("w"))
+    under = checked_broadcast_join(large, small, "k", limit_bytes=1 << 30)
+    over = checked_broadcast_join(large, small, "k", limit_bytes=1)
+    assert "BroadcastHashJoin" in _plan(under)
+    assert "BroadcastHashJoin" not in _plan(over) and "SortMergeJoin" in _plan(over)
+    assert sorted(tuple(r) for r in under.collect()) == sorted(tuple(r) for r in over.collect())
+    assert under.count() == 1000
