@@ -110,3 +110,21 @@ def test_dashboard_refresh_equals_single_reports(spark, odd, tmp_path):
         assert _sorted_rows(written.select(*single.columns)) == _sorted_rows(single)
         assert counts[name] == single.count()
     assert counts["posting_skills"] == queries.posting_skills(spark, odd).count()
+
+
+def test_full_refresh_stops_before_publishing_on_id_collision(spark, odd, tmp_path, monkeypatch):
+    import os
+
+    import pytest
+    from pyspark.sql import functions as F
+
+    from jobmart.plans import star as star_module
+
+    # Force every location to the same id, as a hash collision would.
+    monkeypatch.setattr(star_module, "location_id", lambda *cols: F.lit(7).cast("long"))
+    d = Deliveries(spark, odd)
+    staged, target = str(tmp_path / "staged"), str(tmp_path / "star")
+    with pytest.raises(ValueError, match="duplicate location_id"):
+        pipeline.full_refresh(d.postings, d.skills, staged, target)
+    assert os.path.exists(f"{staged}/jobs/_SUCCESS")
+    assert not os.path.exists(target)
