@@ -60,3 +60,15 @@ def test_zipped_csv_reads_named_member_of_each_archive(spark, tmp_path):
     df = read_zipped_csv(spark, str(tmp_path), "job_skills.csv", RAW_SKILLS_TEXT)
     assert sorted(tuple(r) for r in df.collect() if r.job_skills) == [("l0", "A, B"), ("l1", "A, B")]
     assert sorted(r.job_link for r in df.collect() if r.job_skills is None) == ["m0", "m1"]
+
+
+def test_wrong_header_is_rejected_when_header_checking_is_on(spark, tmp_path):
+    import pytest
+
+    path = tmp_path / "skills.csv"
+    path.write_text('link,skills\nj1,"A, B"\n', encoding="utf-8")
+    relaxed = csv_sources.read_text_csv(spark, str(path), RAW_SKILLS_TEXT)
+    assert [tuple(r) for r in relaxed.collect()] == [("j1", "A, B")]
+    strict = csv_sources.read_text_csv(spark, str(path), RAW_SKILLS_TEXT, enforceSchema="false")
+    with pytest.raises(Exception, match="(?i)header"):
+        strict.collect()
