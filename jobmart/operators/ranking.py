@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobmart.session import scratch_path
+
 
 def top_k_per_group(
     df: DataFrame,
@@ -37,27 +39,46 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def global_rank(
-    df: DataFrame, order: Sequence[Column], partitions: int, rank_col: str = "rank"
+def running_total(
+    df: DataFrame, order: Sequence[Column], value: Column, total_col: str, partitions: int | None = None
 ) -> DataFrame:
-    """Number all rows 1..n by ``order`` without moving them to one task.
+    """Add the sum of ``value`` over all rows up to and including this one by
+    ``order``, without moving the rows to one task.
 
-    Rows are range-partitioned on the order, numbered within their range,
-    and shifted by the row counts of the ranges before them (one small
-    table of per-range counts).  ``df`` should be materialized (checkpointed)
-    so the ranges are stable between the two passes.
+    Rows are range-partitioned on the order, summed within their range, and
+    shifted by the sums of the ranges before them (one row per range).  The
+    ranged table is written to the shared checkpoint folder together with
+    its range numbers, so both passes see the same ranges.  ``order`` should
+    tell all rows apart, or ties are summed in any order.
     """
-    ranged = df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    spark = df.sparkSession
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_path(spark, "ranges")
+    (
+        df.withColumn("_value", value)
+        .repartitionByRange(partitions, *order)
+        .withColumn("_range", F.spark_partition_id())
+        .write.parquet(path)
     )
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+    ranged = spark.read.parquet(path)
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_range")
+        .agg(F.sum("_value").alias("_sum"))
+        .select("_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
     )
     return (
-        local.join(F.broadcast(offsets), "_part")
-        .withColumn(rank_col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("int"))
-        .drop("_part", "_local", "_off")
+        ranged.withColumn("_within", F.sum("_value").over(within))
+        .join(F.broadcast(offsets), "_range")
+        .withColumn(total_col, F.col("_offset") + F.col("_within"))
+        .drop("_range", "_value", "_within", "_offset")
     )
+
+
+def global_rank(
+    df: DataFrame, order: Sequence[Column], partitions: int | None = None, rank_col: str = "rank"
+) -> DataFrame:
+    """Number all rows 1..n by ``order`` without moving them to one task."""
+    ranked = running_total(df, order, F.lit(1), rank_col, partitions)
+    return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))

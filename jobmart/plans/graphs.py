@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.operators.components import connected_components
 from jobmart.operators.ranking import global_rank
 from jobmart.plans.common import posting_skills
 from jobmart.plans.demand import frequent_skill_pairs
@@ -46,29 +47,13 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def connected_components(graph: SkillGraph, max_rounds: int = 1000) -> DataFrame:
-    """Per node, the smallest node of its component and the component size.
-
-    Min-label propagation: every round each node takes the smallest label
-    among itself and its neighbours, until no label changes.  Rounds are
-    bounded by the graph's diameter.
-    """
-    labels = _materialize(graph.nodes.select("skill", F.col("skill").alias("component")))
-    edges = _materialize(graph.edges.select("src", "dst"))
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("skill", "src"), "src").groupBy("dst").agg(
-            F.min("component").alias("offer")
-        )
-        updated = labels.join(offered.withColumnRenamed("dst", "skill"), "skill", "left").select(
-            "skill",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("_changed"),
-        )
-        updated = _materialize(updated)
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
-            break
+def skill_families(graph: SkillGraph) -> DataFrame:
+    """Per node, the smallest node of its component and the component size;
+    a node without edges is a component of its own."""
+    linked = connected_components(graph.edges).withColumnRenamed("node", "skill")
+    labels = _materialize(
+        graph.nodes.join(linked, "skill", "left").select("skill", F.coalesce("component", "skill").alias("component"))
+    )
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("skill", "component", "size")
 
@@ -129,7 +114,7 @@ def weighted_pagerank(
 
 def skill_graph_components(postings: DataFrame, skills: DataFrame, min_postings: int = 20) -> DataFrame:
     """Skill families: connected components of the frequent co-occurrence graph."""
-    return connected_components(skill_graph(postings, skills, min_postings))
+    return skill_families(skill_graph(postings, skills, min_postings))
 
 
 def skill_rank(postings: DataFrame, skills: DataFrame, min_postings: int = 20) -> DataFrame:

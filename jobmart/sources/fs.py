@@ -40,3 +40,10 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Total bytes of the files under ``path``."""
     fs, hpath = _fs_and_path(spark, path)
     return int(fs.getContentSummary(hpath).getLength())
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds.  Only for folders that the caller
+    itself made in the same run."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
