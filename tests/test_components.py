@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from jobmart.operators.components import connected_components
 from jobmart.operators.ranking import global_rank
 
@@ -43,5 +45,5 @@ def test_no_edges_give_no_components(spark):
 
 def test_global_rank_is_gapless_with_extra_columns(spark):
     df = spark.range(300_000).selectExpr("id % 1000 AS a", "id AS b", "cast(id AS string) AS extra")
-    ranked = global_rank(df, [df.a.asc(), df.b.desc()], 6)
+    ranked = global_rank(df, [F.col("a").asc(), F.col("b").desc()], 6)
     assert ranked.selectExpr("count(distinct rank)", "min(rank)", "max(rank)").first() == (300_000, 1, 300_000)
