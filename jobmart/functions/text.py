@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 # Characters treated as white space: ASCII blanks and controls, the C1 next
 # line, the no-break space and the Unicode space separators.
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r \\x1C-\\x1F\\x85\\xA0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000]"
-)
+_WHITESPACE_RANGES = [
+    (0x09, 0x0D), (0x1C, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680),
+    (0x2000, 0x200A), (0x2028, 0x2029), (0x202F, 0x202F), (0x205F, 0x205F), (0x3000, 0x3000),
+]
+WHITESPACE = "".join(chr(c) for first, last in _WHITESPACE_RANGES for c in range(first, last + 1))
+WHITESPACE_CLASS = "[" + "".join(f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in _WHITESPACE_RANGES) + "]"
 _WS_RUN = WHITESPACE_CLASS + "+"
-_EDGE_WS = "^" + _WS_RUN + "|" + _WS_RUN + "$"
 
 
 def _col(c: str | Column) -> Column:
@@ -31,7 +32,7 @@ def collapse_ws(c: str | Column) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove white space at both edges; inner text is kept as it is."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def non_blank(c: str | Column) -> Column:

@@ -14,11 +14,11 @@ cp AS (
 large AS (SELECT company FROM cp GROUP BY company HAVING count(*) >= 50),
 vec AS (SELECT company, skill, count(*) AS c FROM cp JOIN posting_skills USING (job_link)
         WHERE company IN (SELECT company FROM large) GROUP BY company, skill),
-norms AS (SELECT company, sqrt(sum(c * c)) AS norm FROM vec GROUP BY company),
-dots AS (SELECT a.company, b.company AS other_company, sum(a.c * b.c) AS dot
+norms AS (SELECT company, CAST(sum(c * c) AS DOUBLE) AS norm FROM vec GROUP BY company),
+dots AS (SELECT a.company, b.company AS other_company, CAST(sum(a.c * b.c) AS DOUBLE) AS dot
          FROM vec a JOIN vec b ON a.skill = b.skill AND a.company <> b.company GROUP BY 1, 2),
 allp AS (SELECT a.company, b.company AS other_company FROM large a JOIN large b ON a.company <> b.company),
-s AS (SELECT p.company, p.other_company, coalesce(d.dot / (na.norm * nb.norm), 0.0) AS similarity
+s AS (SELECT p.company, p.other_company, coalesce(sqrt(d.dot * d.dot / nb.norm) / sqrt(na.norm), 0.0) AS similarity
       FROM allp p LEFT JOIN dots d ON d.company = p.company AND d.other_company = p.other_company
       LEFT JOIN norms na ON na.company = p.company LEFT JOIN norms nb ON nb.company = p.other_company),
 r AS (SELECT *, row_number() OVER (PARTITION BY company ORDER BY similarity DESC, other_company) AS rn FROM s)

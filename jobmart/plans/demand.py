@@ -178,7 +178,7 @@ def distinctive_skills_by_country(
         .join(n_skill, "skill")
         .withColumn(
             "lift",
-            (F.col("postings") / F.col("n_c")) / (F.col("n_s") / n_all),
+            (F.col("postings") * n_all) / (F.col("n_c") * F.col("n_s")),
         )
     )
     ranked = top_k_per_group(scored, ["country"], [F.col("lift").desc(), F.col("skill").asc()], k)

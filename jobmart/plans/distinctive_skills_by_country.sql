@@ -16,7 +16,7 @@ n AS (SELECT count(*) AS n FROM located),
 nc AS (SELECT country, count(*) AS n_c FROM countries GROUP BY country),
 ns AS (SELECT skill, count(*) AS n_s FROM posting_skills JOIN located USING (job_link) GROUP BY skill),
 c AS (SELECT country, skill, count(*) AS postings FROM countries JOIN posting_skills USING (job_link) GROUP BY country, skill),
-s AS (SELECT c.country, c.skill, c.postings, (c.postings / nc.n_c) / (ns.n_s / n.n) AS lift
+s AS (SELECT c.country, c.skill, c.postings, (c.postings * n.n) / (nc.n_c * ns.n_s) AS lift
       FROM c JOIN nc USING (country) JOIN ns USING (skill), n WHERE c.postings >= 20),
 r AS (SELECT *, row_number() OVER (PARTITION BY country ORDER BY lift DESC, skill) AS rn FROM s)
 SELECT country, CAST(rn AS INTEGER) AS rank, skill, postings, lift FROM r WHERE rn <= 10

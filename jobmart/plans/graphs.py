@@ -108,6 +108,8 @@ def weighted_pagerank(
         x = after
         if delta < tolerance * (1 - DAMPING):
             break
+    else:
+        raise RuntimeError(f"scores did not settle in {max_rounds * steps_per_round} steps")
     total = x.agg(F.sum("x")).scalar()
     return x.select("skill", (F.col("x") / total).alias("score"))
 
@@ -123,7 +125,8 @@ def skill_rank(postings: DataFrame, skills: DataFrame, min_postings: int = 20) -
     scores = _materialize(weighted_pagerank(skill_graph(postings, skills, min_postings)))
     partitions = max(1, scores.sparkSession.sparkContext.defaultParallelism)
     # Scores equal in exact arithmetic (skills always requested together) can
-    # differ in the last bits; ranking on 12 decimals, far below the
-    # convergence tolerance, lets such ties fall back to the skill order.
-    ranked = global_rank(scores, [F.round("score", 12).desc(), F.col("skill").asc()], partitions)
+    # differ in the last bits; ranking on 12 decimals of the score relative to
+    # the mean lets such ties fall back to the skill order at any node count.
+    relative = F.round(F.col("score") * scores.count(), 12)
+    ranked = global_rank(scores, [relative.desc(), F.col("skill").asc()], partitions)
     return ranked.select("skill", "score", "rank")

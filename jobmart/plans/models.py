@@ -58,6 +58,12 @@ def _token_sets(pairs: DataFrame) -> DataFrame:
     return pairs.distinct().groupBy("job_link").agg(F.collect_list("token").alias("tokens"))
 
 
+def _with_tokens(examples: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Add each posting's tokens; one without any has an empty list."""
+    none = F.array().cast("array<string>")
+    return examples.join(tokens, "job_link", "left").withColumn("tokens", F.coalesce("tokens", none))
+
+
 def _fit_predict(examples: DataFrame, label_col: str) -> DataFrame:
     """Train on the non-held-out examples and label the held-out ones; the
     held-out labels are dropped before scoring and never reach the model."""
@@ -86,8 +92,8 @@ def predict_job_level(postings: DataFrame, skills: DataFrame) -> DataFrame:
         "job_link", F.concat(F.lit("s:"), F.col("skill")).alias("token")
     )
     tokens = _token_sets(text_tokens.unionByName(skill_tokens))
-    examples = labelled.select("job_link", "level", is_held_out().alias("held_out")).join(tokens, "job_link")
-    return _fit_predict(examples, "level")
+    examples = labelled.select("job_link", "level", is_held_out().alias("held_out"))
+    return _fit_predict(_with_tokens(examples, tokens), "level")
 
 
 def predict_work_type(postings: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -107,8 +113,8 @@ def predict_work_type(postings: DataFrame, summaries: DataFrame) -> DataFrame:
         "job_link", F.explode(F.array_distinct(_with_bigrams(_words(F.col("job_summary")), "d"))).alias("token")
     )
     tokens = _token_sets(title_tokens.unionByName(summary_tokens))
-    examples = labelled.select("job_link", "work_type", is_held_out().alias("held_out")).join(tokens, "job_link")
-    return _fit_predict(examples, "work_type")
+    examples = labelled.select("job_link", "work_type", is_held_out().alias("held_out"))
+    return _fit_predict(_with_tokens(examples, tokens), "work_type")
 
 
 def skill_extraction_model(

@@ -211,11 +211,11 @@ def integrity_checks(star: Star) -> DataFrame:
             dates.select("date_id"), "date_id", "left_anti"
         ),
         "unused_location": loc.join(
-            fact.select("location_id").filter(F.col("location_id").isNotNull()),
+            fact.select("location_id").filter(F.col("location_id").isNotNull()).distinct(),
             "location_id",
             "left_anti",
         ),
-        "orphan_skills": star.skills.join(fact.select("job_link"), "job_link", "left_anti"),
+        "orphan_skills": star.skills.join(fact.select("job_link").distinct(), "job_link", "left_anti"),
     }
     counted = table_counts(fact.sparkSession, checks).withColumnRenamed("table_name", "check_name")
     dup = [

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
@@ -27,6 +28,7 @@ BATCH_ROWS = 10_000
 
 
 def _member_rows(content: bytes, member: str, width: int) -> Iterator[list[str | None]]:
+    csv.field_size_limit(sys.maxsize)  # texts may be longer than the module's default
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         if member not in archive.namelist():
             return

@@ -29,12 +29,11 @@ from jobmart.schemas import POSTING_COLUMNS, RAW_POSTINGS_TEXT
 from jobmart.sources.sinks import write_table
 from jobmart.streaming.keyed_log import BATCH_COLUMN, batch_writer, read_all, read_latest
 
-# Enough allowed lateness for every row of a delivery, months-late
-# postings included, so no late row is ever dropped.
-ALL_LATENESS = "3650 days"
+# Files taken up by one micro-batch at most.
+FILES_PER_BATCH = 1000
 
 
-def postings_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def postings_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Raw postings rows from the delivery files arriving in ``source``."""
     return (
         spark.readStream.schema(RAW_POSTINGS_TEXT)
@@ -69,7 +68,7 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def start_stage_postings(
-    spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1
+    spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Stage arriving postings: clean rows go to ``<out>/staged`` as staged
     jobs rows, failing rows with their problems to ``<out>/quarantine``."""
@@ -103,7 +102,7 @@ def start_latest_postings(
     out: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Keep the current version of every posting link from both deliveries:
     greatest processed time, then update over base, then the greatest row."""
@@ -144,7 +143,7 @@ def start_skill_counts_by_country(
     out: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Running distinct-posting counts per (country, skill); a re-scraped or
     repeated row of a known posting never counts it twice."""
@@ -170,12 +169,11 @@ def start_daily_new_postings(
     source: str,
     out: str,
     checkpoint: str,
-    lateness: str = ALL_LATENESS,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Distinct new postings per (first-seen day, country), in event time
-    with a watermark generous enough to accept every late row."""
+    """Distinct new postings per (first-seen day, country).  There is no
+    watermark: a posting counts however late it arrives."""
     rows = (
         postings_stream(spark, source, files_per_batch)
         .filter(has_link())
@@ -185,7 +183,6 @@ def start_daily_new_postings(
             non_blank("search_country").alias("country"),
         )
         .filter(F.col("day_start").isNotNull() & F.col("country").isNotNull())
-        .withWatermark("day_start", lateness)
         .dropDuplicates(["job_link", "day_start", "country"])
     )
     counts = rows.groupBy("day_start", "country").agg(F.count(F.lit(1)).alias("postings"))
@@ -204,7 +201,7 @@ def start_skill_first_seen(
     out: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Per skill, the earliest first-seen day of a posting holding it and
     the smallest link among that day's postings."""
@@ -231,7 +228,7 @@ def start_company_postings(
     out: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Running distinct postings per employer (trimmed, case kept); repeated
     or re-scraped rows of a known posting never count it twice."""
