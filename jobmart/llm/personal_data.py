@@ -75,7 +75,8 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every address and number, by kind, then start."""
     found = [("email", *span) for span in _emails(text)]
     for m in IP.finditer(text) if "." in text else ():
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append(("ip", *m.span()))
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 16 and 16 <= len(d := _digits(m[0])) <= 19 and _passes_luhn(d):
