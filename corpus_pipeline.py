@@ -14,7 +14,7 @@ from jobmart.llm import packing, personal_data, simhash, site_quality
 from jobmart.llm.mixing import mix_sources
 from jobmart.llm.storage import stored
 from jobmart.llm.tokens import vocabulary_path
-from jobmart.llm.words import words
+from jobmart.llm.words import first_words, words
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,10 +38,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take each document as often as the mix of sources wants it."""
-    mixed = mix_sources(docs, F.size(words(F.col("text")))).filter("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(mixed, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    """Take each document as often as the mix of sources wants it, the last copy
+    of a source cut where its target is reached.  Rows with the same id are
+    taken alike."""
+    size = F.size(words(F.col("text")))
+    mixed = mix_sources(docs, size).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    copies = docs.join(mixed, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_words", F.explode("_copies"))
+    text = F.when(F.col("_words") < size, first_words(F.col("text"), F.col("_words"))).otherwise(F.col("text"))
+    return copies.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

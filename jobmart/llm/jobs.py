@@ -43,8 +43,10 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document go into a mix of the sources."""
     mixed = mix_sources(_table(spark, folder, "documents"), F.size(words(F.col("text"))))
-    taken = (F.col("size") * F.col("copies")).alias("taken")
-    return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, n_words: total + n_words)
+    return mixed.select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), "source", F.size("copies").alias("copies")
+    )
 
 
 def find_personal_spans(spark: SparkSession, folder: str) -> DataFrame:

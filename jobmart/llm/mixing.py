@@ -2,9 +2,11 @@
 
 Each source's documents wait in a shuffled queue.  A document's virtual finish
 time is its source's words up to its end, divided by the source's target, so
-all sources reach their targets at time 1.  The documents of all queues are
-sorted by that time and taken until the total budget is spent.  A source whose
-target exceeds its size queues its documents again after the first pass.
+all sources reach their targets at time 1.  The document that a source is at
+by then is cut to the words that still fit, so long documents don't make a
+source miss its target.  The documents of all queues are sorted by finish time
+and taken until the total budget is spent.  A source whose target exceeds its
+size queues its documents again after the first pass.
 """
 
 from __future__ import annotations
@@ -59,11 +61,12 @@ def mix_sources(
 ) -> DataFrame:
     """(id, source, size, source_size, target, copies) for every document.
 
-    ``copies`` says how often the mix takes the document, at most
-    ``max_repeats``; documents are taken whole, so a source misses its target
-    by about one document.  The shuffle depends on ids and ``seed`` alone:
-    reruns agree.  A null source is a source of its own.  Documents of size 0
-    are not taken.  Repeated rows queue like different documents.
+    ``copies`` holds the words that the mix takes of each copy of the document:
+    its size, or less for the copy in which its source reaches the target.
+    There are at most ``max_repeats`` copies, none for a document left out.
+    The shuffle depends on ids and ``seed`` alone: reruns agree.  A null source
+    is a source of its own.  Documents of size 0 are not taken.  Repeated rows
+    queue like different documents.
     """
     rows = stored(
         documents.select(
@@ -82,19 +85,27 @@ def mix_sources(
     timed = queued.join(own, queued["source"].eqNullSafe(own["_source"])).withColumn(
         "_ahead", F.col("_total") - F.col("before")
     )
-    finish = lambda copy: (F.col("_ahead") + copy * F.col("source_size")) / F.col("target")
-    times = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), finish)
+
+    def served(copy: Column) -> Column:
+        before = F.col("_ahead") - F.col("size") + copy * F.col("source_size")
+        n_words = F.least(F.col("size"), F.floor(F.col("target") - before))
+        return F.struct(((before + n_words) / F.col("target")).alias("time"), n_words.alias("words"))
+
+    copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), served), lambda c: c["words"] > 0)
     timed = stored(
         timed.select(
             id_col, "source", "size", "source_size", "target",
-            F.when((F.col("size") > 0) & (F.col("target") > 0), times).otherwise(F.array().cast("array<double>")).alias("times"),
+            F.when((F.col("size") > 0) & (F.col("target") > 0), copies)
+            .otherwise(F.array().cast("array<struct<time:double,words:bigint>>"))
+            .alias("copies"),
         ),
         "mix-times",
     )
 
-    copies = timed.select("size", F.xxhash64(F.lit(seed), F.col(id_col)).alias("tie"), F.explode("times").alias("time"))
-    served = running_total(copies, [F.col("time"), F.col("tie"), F.col("size")], F.col("size"), "served")
+    queue = timed.select(F.xxhash64(F.lit(seed), F.col(id_col)).alias("tie"), F.explode("copies").alias("copy")).select("tie", "copy.*")
+    totals = running_total(queue, [F.col("time"), F.col("tie"), F.col("words")], F.col("words"), "total")
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
-    last = served.filter(F.col("served") <= F.lit(budget + 0.5)).agg(F.max("time")).first()[0]
-    taken = F.size(F.filter("times", lambda time: time <= F.lit(last if last is not None else -1.0)))
+    last = totals.filter(F.col("total") <= F.lit(budget + 0.5)).agg(F.max("time")).first()[0]
+    in_budget = F.filter("copies", lambda c: c["time"] <= F.lit(last if last is not None else -1.0))
+    taken = F.transform(in_budget, lambda c: c["words"])
     return timed.select(id_col, "source", "size", "source_size", "target", taken.alias("copies"))

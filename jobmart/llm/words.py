@@ -22,6 +22,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
 
 
+def first_words(text: Column, n_words: Column) -> Column:
+    """A text up to the end of its ``n_words``-th word, white space unchanged."""
+    return F.array_join(F.slice(F.split(text, r"(?<=\S)(?=\s)"), F.lit(1), n_words.cast("int")), "")
+
+
 def worded_lines(text: Column) -> Column:
     """The lines (split at newlines) that hold at least one word, unchanged."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(r"\S"))

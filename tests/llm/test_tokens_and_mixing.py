@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from jobmart.llm import packing, token_counts
 from jobmart.llm.mixing import mix_sources
 from jobmart.llm.tokens import encoder, vocabulary_path
-from jobmart.llm.words import words
+from jobmart.llm.words import first_words, words
 
 
 @pytest.fixture(scope="module")
@@ -112,20 +112,25 @@ def _expected_targets(sizes, weights, share, repeats):
 def test_mix_meets_its_targets(any_documents):
     rows = mix_sources(any_documents, F.size(words(F.col("text")))).collect()
     assert len(rows) == any_documents.count()
-    sizes, taken, largest = defaultdict(int), defaultdict(int), defaultdict(int)
+    sizes, taken = defaultdict(int), defaultdict(int)
     for r in rows:
         sizes[r.source] += r.size
-        taken[r.source] += r.size * r.copies
-        largest[r.source] = max(largest[r.source], r.size)
-        assert r.copies <= 2
+        taken[r.source] += sum(r.copies)
+        assert len(r.copies) <= 2 and all(0 < n <= r.size for n in r.copies)
     targets = _expected_targets(sizes, (5, 2, 1), 1.5, 2)
     for r in rows:
         assert r.source_size == sizes[r.source] and r.target == pytest.approx(targets[r.source])
     for source, target in targets.items():
-        assert abs(taken[source] - target) <= max(largest.values())
+        assert abs(taken[source] - target) <= 1
     again = mix_sources(any_documents.repartition(5), F.size(words(F.col("text")))).collect()
     assert sorted((r.doc_id, r.copies) for r in again) == sorted((r.doc_id, r.copies) for r in rows)
 
 
+def test_first_words_keep_their_white_space(spark):
+    rows = spark.createDataFrame([(" a\n\tbc  d \n", n) for n in range(1, 5)], "text string, n long")
+    got = [r[0] for r in rows.select(first_words(F.col("text"), F.col("n"))).collect()]
+    assert got == [" a", " a\n\tbc", " a\n\tbc  d", " a\n\tbc  d \n"]
+
+
 def test_mixing_nothing(no_documents):
     assert mix_sources(no_documents, F.size(words(F.col("text")))).count() == 0
