@@ -9,7 +9,7 @@ link with very many versions is reduced before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions.parsing import parse_date10, processed_instant
@@ -92,6 +92,38 @@ def changed_postings(postings: DataFrame, delivery: DataFrame) -> DataFrame:
     )
 
 
+CONTENT_COLUMNS = POSTING_COLUMNS[POSTING_COLUMNS.index("job_title") :]
+
+
+def posting_history(postings: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Every version of each posting's content with the time it held from and to.
+
+    Rows are ordered by processed time, unknown times first.  Of rows at the
+    same time one counts, chosen as in ``upsert_postings``, so the current
+    version has the content of the merged postings.  A row with the content of
+    the row before extends its version.
+    """
+    both = postings.select(*POSTING_COLUMNS, F.lit(0).alias("_prio")).unionByName(
+        delivery.select(*POSTING_COLUMNS, F.lit(1).alias("_prio"))
+    )
+    timed = both.filter(has_link()).withColumn("_time", processed_instant("last_processed_time"))
+    moments = greatest_per_key(timed, ["job_link", "_time"], [F.col("_prio")], POSTING_COLUMNS)
+    forward = Window.partitionBy("job_link").orderBy(F.col("_time").asc_nulls_first())
+    content = F.struct(*CONTENT_COLUMNS)
+    starts = moments.withColumn("_before", F.lag(content).over(forward)).filter(
+        F.col("_before").isNull() | ~content.eqNullSafe(F.col("_before"))
+    )
+    following = F.lead(F.struct("last_processed_time")).over(forward)
+    return starts.select(
+        "job_link",
+        F.row_number().over(forward).alias("version"),
+        F.col("last_processed_time").alias("valid_from"),
+        following["last_processed_time"].alias("valid_to"),
+        following.isNull().alias("is_current"),
+        *CONTENT_COLUMNS,
+    )
+
+
 # A star kept up to date by deliveries.  Each applied delivery writes a new
 # version folder ``v<n>`` holding the merged postings and the fact; the two
 # dimensions only ever grow, by appending rows for new keys, so existing ids

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobmart.functions.parsing import parse_date10
 from jobmart.functions.skills import normalize_skill
 from jobmart.functions.text import non_blank
 from jobmart.operators.joins import materialize
@@ -233,6 +234,91 @@ def emerging_skills(
     return ranked.select(F.col("rank").cast("int"), "skill", "early_share", "late_share", "growth")
 
 
+def skill_demand_drift(
+    postings: DataFrame,
+    skills: DataFrame,
+    a: str = "2023-12-01",
+    b: str = "2024-02-01",
+    c: str = "2024-04-01",
+    k: int = 50,
+) -> DataFrame:
+    """How skills' ranks among a country's k most requested moved from the
+    first-seen window [a, b) to [b, c).  Rising skills have a positive
+    ``moved``; a skill outside the k counts as rank k + 1."""
+    day = parse_date10("first_seen")
+    start, middle, end = (F.lit(x).cast("date") for x in (a, b, c))
+    seen = (
+        postings.filter(has_link())
+        .select(
+            "job_link",
+            non_blank("search_country").alias("country"),
+            F.when((day >= start) & (day < middle), "early").when((day >= middle) & (day < end), "late").alias("window"),
+        )
+        .dropna()
+        .distinct()
+    )
+    counts = demand_by(seen, ["country", "window"], posting_skills(postings, skills))
+    ranked = top_k_per_group(counts, ["country", "window"], by_demand(), k)
+    rank_in = lambda window: F.max(F.when(F.col("window") == window, F.col("rank"))).cast("int")
+    ranks = ranked.groupBy("country", "skill").agg(rank_in("early").alias("early_rank"), rank_in("late").alias("late_rank"))
+    missing = F.lit(k + 1)
+    moved = ranks.withColumn("moved", F.coalesce("early_rank", missing) - F.coalesce("late_rank", missing))
+    by_change = Window.partitionBy("country").orderBy(F.abs("moved").desc(), F.col("skill"))
+    return moved.withColumn("drift_rank", F.row_number().over(by_change))
+
+
+def company_skill_gaps(
+    postings: DataFrame, skills: DataFrame, min_postings: int = 50, min_share: float = 0.05
+) -> DataFrame:
+    """Skills that an employer asks for at most half as often as others do who
+    are searched for the same positions.
+
+    The peers' share of a skill at each position is weighted by the employer's
+    own postings there, so that employers are compared on their own mix of
+    positions.  An employer's positions meet only skills that could reach
+    ``min_share`` at one of them; skills below it everywhere can't reach it on
+    average.
+    """
+    held = (
+        postings.filter(has_link())
+        .select("job_link", non_blank("company").alias("company"), non_blank("search_position").alias("position"))
+        .dropna()
+        .distinct()
+    )
+    large = _count(company_postings(postings), ["company"]).filter(F.col("postings") >= min_postings).select("company")
+    own = held.join(large, "company", "left_semi")
+    at_position = held.select("job_link", "position").distinct()
+    pairs = posting_skills(postings, skills)
+    own_skills = _count(own.join(pairs, "job_link"), ["company", "position", "skill"], "own_with")
+    all_skills = _count(at_position.join(pairs, "job_link"), ["position", "skill"], "all_with")
+
+    places = (
+        _count(own, ["company", "position"], "n")
+        .join(_count(at_position, ["position"], "n_all"), "position")
+        .filter("n_all > n")
+    )
+    places, _ = materialize(places, "employer-positions")
+    totals = places.groupBy("company").agg(F.sum("n").alias("total"))
+    met = places.join(all_skills, "position")
+    possible = met.filter(F.col("all_with") >= min_share * (F.col("n_all") - F.col("n")) * (1 - 1e-9))
+    candidates = possible.select("company", "skill").distinct()
+    peers = (F.col("all_with") - F.coalesce("own_with", F.lit(0))) / (F.col("n_all") - F.col("n"))
+    shares = (
+        met.join(candidates, ["company", "skill"], "left_semi")
+        .join(own_skills, ["company", "position", "skill"], "left")
+        .groupBy("company", "skill")
+        .agg(F.sum("own_with").alias("_own"), F.sum(F.col("n") * peers).alias("_peers"))
+        .join(totals, "company")
+        .select(
+            "company",
+            "skill",
+            (F.coalesce("_own", F.lit(0)) / F.col("total")).alias("own_share"),
+            (F.col("_peers") / F.col("total")).alias("peer_share"),
+        )
+    )
+    return shares.filter((F.col("peer_share") >= min_share) & (F.col("own_share") <= F.col("peer_share") / 2))
+
+
 def skill_rollup(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """Demand per (country, position, skill) with country subtotals (level 1)
     and per-skill grand totals (level 2), all distinct-posting counts."""

@@ -7,6 +7,9 @@ blocks staging and every rejected row stays inspectable with its reasons.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,3 +108,38 @@ def split_clean(validated: DataFrame, clean_path: str, quarantine_path: str) ->
         "problems", F.array().cast("array<string>")
     )
     return back_clean.unionByName(spark.read.parquet(quarantine_path))
+
+
+def delivery_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per delivery and raw postings column: rows, nulls, blanks,
+    different values, longest value and most frequent value.
+
+    Values are counted first, combined before the shuffle, so neither a column
+    with one value nor one with a different value on every row gathers the
+    delivery in one task.
+    """
+    parts = []
+    for name, df in tables.items():
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in POSTING_COLUMNS]))
+        counts = df.select(cells.alias("x")).groupBy("x.column_name", "x.value").agg(F.count(F.lit(1)).alias("n"))
+        profile = counts.groupBy("column_name").agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+            F.sum(F.when(F.col("value").isNotNull() & is_blank("value"), F.col("n"))).alias("blanks"),
+            F.count("value").alias("distinct_values"),
+            F.max(F.length("value")).alias("max_length"),
+            F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("n"), "value"))).alias("top"),
+        )
+        columns = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, POSTING_COLUMNS))).alias("column_name"))
+        number = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+        parts.append(
+            columns.join(profile, "column_name", "left").select(
+                F.lit(name).alias("delivery"),
+                "column_name",
+                *[number(F.col(c)).alias(c) for c in ("rows", "nulls", "blanks", "distinct_values")],
+                "max_length",
+                F.col("top.value").alias("top_value"),
+                number(-F.col("top.n")).alias("top_rows"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)

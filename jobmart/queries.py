@@ -16,6 +16,7 @@ from jobmart.plans import (
     demand,
     graphs,
     models,
+    openings,
     pipeline,
     quality,
     reports,
@@ -576,3 +577,48 @@ def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Write all skill-demand dashboard tables from one derivation of the skill pairs."""
     d = Deliveries(spark, root)
     return demand.refresh_dashboard(d.postings, d.skills, scratch_path(spark, "dashboard"))
+
+
+def skill_demand_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How skills moved among each country's top 50 from Dec-Jan to Feb-Mar."""
+    d = Deliveries(spark, root)
+    return demand.skill_demand_drift(d.postings, d.skills)
+
+
+def company_skill_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Skills an employer asks for far less often than others with the same positions."""
+    d = Deliveries(spark, root)
+    return demand.company_skill_gaps(d.postings, d.skills)
+
+
+def posting_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each posting over both deliveries, with its period."""
+    d = Deliveries(spark, root)
+    return deliveries.posting_history(d.postings, d.updates)
+
+
+# How long postings stay open.
+
+
+def posting_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+    """First day, last open day and closing day of every checked posting."""
+    d = Deliveries(spark, root)
+    return openings.posting_lifetimes(d.postings, d.checks)
+
+
+def time_to_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Median days that postings stay open, per country and per skill."""
+    d = Deliveries(spark, root)
+    return openings.time_to_fill(d.postings, d.skills, d.checks)
+
+
+def open_postings_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Postings open, first seen and closed per day and country."""
+    d = Deliveries(spark, root)
+    return openings.open_postings_by_day(d.postings, d.checks)
+
+
+def delivery_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls, blanks, distinct values and the top value of every postings column."""
+    d = Deliveries(spark, root)
+    return quality.delivery_profile({"job_postings": d.postings, "posting_updates": d.updates})

@@ -10,6 +10,7 @@ POSTINGS = "job_postings"
 SKILLS = "job_skills"
 SUMMARIES = "job_summaries"
 UPDATES = "posting_updates"
+CHECKS = "posting_checks"
 
 
 def table_path(root: str, name: str) -> str:
@@ -23,7 +24,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The four raw deliveries stored under one folder."""
+    """The raw deliveries stored under one folder."""
 
     spark: SparkSession
     root: str
@@ -43,3 +44,7 @@ class Deliveries:
     @property
     def updates(self) -> DataFrame:
         return read_table(self.spark, self.root, UPDATES)
+
+    @property
+    def checks(self) -> DataFrame:
+        return read_table(self.spark, self.root, CHECKS)

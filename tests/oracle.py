@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("job_postings", "job_skills", "job_summaries", "posting_updates")
+TABLES = ("job_postings", "job_skills", "job_summaries", "posting_updates", "posting_checks")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> list[tuple]:
