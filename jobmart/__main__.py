@@ -3,9 +3,12 @@
     python -m jobmart list
     python -m jobmart top_skills_by_country /data/deliveries --out /data/reports/top_skills --format parquet
     python -m jobmart top_skills /data/deliveries --show 20
+    python -m jobmart publish /raw/postings.csv /raw/skills.csv --staged /data/staged --to /data/star
 
 Without ``--out`` the result is shown; with it, the result replaces the
-table at that path.  Cluster settings come from ``spark-submit``.
+table at that path.  ``publish`` takes raw CSV files to the published star and
+replaces the tables of its last run; ``publish --help`` lists how to name
+another format, catalog or connector.  Cluster settings come from ``spark-submit``.
 """
 
 from __future__ import annotations
@@ -15,7 +18,10 @@ import inspect
 import sys
 
 from jobmart import queries
+from jobmart.plans import pipeline
+from jobmart.plans.star import published_counts
 from jobmart.session import build_session
+from jobmart.sources.sinks import Destination
 
 
 def available() -> dict:
@@ -29,7 +35,41 @@ def available() -> dict:
     return jobs
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form name=value")
+    return name, value
+
+
+def publish(argv: list[str]) -> int:
+    """Take raw CSV deliveries to the published star."""
+    parser = argparse.ArgumentParser(prog="python -m jobmart publish", description=publish.__doc__)
+    parser.add_argument("postings", help="postings CSV file or folder")
+    parser.add_argument("skills", help="skills CSV file or folder")
+    parser.add_argument("--staged", required=True, help="folder of the staged tables")
+    parser.add_argument("--to", default="", help="folder, or database with --catalog")
+    parser.add_argument("--format", default="parquet", help="write format or connector")
+    parser.add_argument("--catalog", action="store_true", help="save as tables of the session catalog")
+    parser.add_argument("--option", type=_pair, action="append", default=[], help="name=value for every write")
+    parser.add_argument("--name", type=_pair, action="append", default=[], help="table=name to publish it under")
+    parser.add_argument("--table-option", help="the connector's option that takes the table's name")
+    args = parser.parse_args(argv)
+    if not (args.to or args.table_option):
+        parser.error("name a destination with --to or --table-option")
+    destination = Destination(
+        args.to, args.format, args.catalog, dict(args.option), dict(args.name), args.table_option
+    )
+    spark = build_session("jobmart-publish")
+    pipeline.refresh_from_csv(spark, args.postings, args.skills, args.staged, destination)
+    published_counts(spark, destination).show(truncate=False)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["publish"]:
+        return publish(argv[1:])
     jobs = available()
     parser = argparse.ArgumentParser(prog="python -m jobmart", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, or 'list'")

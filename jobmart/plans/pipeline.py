@@ -18,11 +18,15 @@ from jobmart.plans.star import (
     Star,
     build_star,
     check_unique_ids,
+    postings_view,
     publish_star,
+    published_star,
     table_counts,
 )
+from jobmart.schemas import RAW_POSTINGS_TEXT, RAW_SKILLS_TEXT
 from jobmart.sources import fs
-from jobmart.sources.sinks import read_published, write_table
+from jobmart.sources.csv import read_text_csv
+from jobmart.sources.sinks import Destination, read_published, write_table
 
 
 def build_star_from_raw(raw_postings: DataFrame, raw_skills: DataFrame) -> Star:
@@ -33,7 +37,7 @@ def build_star_from_raw(raw_postings: DataFrame, raw_skills: DataFrame) -> Star:
 def build_and_publish(
     raw_postings: DataFrame,
     raw_skills: DataFrame,
-    target: str,
+    target: str | Destination,
     fmt: str = "parquet",
     catalog: bool = False,
 ) -> DataFrame:
@@ -49,7 +53,7 @@ def full_refresh(
     raw_postings: DataFrame,
     raw_skills: DataFrame,
     staged_dir: str,
-    target: str,
+    target: str | Destination,
     fmt: str = "parquet",
     catalog: bool = False,
 ) -> DataFrame:
@@ -71,6 +75,20 @@ def full_refresh(
     return table_counts(spark, written)
 
 
+def refresh_from_csv(
+    spark: SparkSession, postings_path: str, skills_path: str, staged_dir: str, destination: Destination
+) -> DataFrame:
+    """From raw CSV deliveries to the published star, in place of the tables of
+    the previous run; returns the wide view over the published tables."""
+    full_refresh(
+        read_text_csv(spark, postings_path, RAW_POSTINGS_TEXT),
+        read_text_csv(spark, skills_path, RAW_SKILLS_TEXT),
+        staged_dir,
+        destination,
+    )
+    return postings_view(published_star(spark, destination))
+
+
 def land_once(spark: SparkSession, tables: Mapping[str, DataFrame], dest: str) -> DataFrame:
     """Land each table at ``<dest>/<name>`` unless a complete copy is there.
 

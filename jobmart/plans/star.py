@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.keys import date_id, natural_key_id
 from jobmart.functions.skills import split_skills
 from jobmart.schemas import FACT_COLUMNS, LOCATION_KEY
-from jobmart.sources.sinks import publish_table, read_published
+from jobmart.sources.sinks import Destination, publish_table, read_published
 
 STAR_TABLES = ("jobs_fact_table", "skills_dim", "location_dim", "date_dim")
 
@@ -143,7 +143,7 @@ def check_unique_ids(star: Star) -> None:
 
 def publish_star(
     star: Star,
-    target: str,
+    target: str | Destination,
     fmt: str = "parquet",
     catalog: bool = False,
 ) -> None:
@@ -152,6 +152,11 @@ def publish_star(
         publish_table(df, target, name, fmt=fmt, catalog=catalog)
 
 
+def published_star(spark: SparkSession, target: str | Destination) -> Star:
+    """The star as read back from where it was published."""
+    return Star(*(read_published(spark, target, name) for name in STAR_TABLES))
+
+
 def table_counts(spark: SparkSession, named: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rows) for each named table, one lazy union of counts."""
     parts = [
@@ -164,7 +169,7 @@ def table_counts(spark: SparkSession, named: dict[str, DataFrame]) -> DataFrame:
 
 
 def published_counts(
-    spark: SparkSession, target: str, fmt: str = "parquet", catalog: bool = False
+    spark: SparkSession, target: str | Destination, fmt: str = "parquet", catalog: bool = False
 ) -> DataFrame:
     """Row counts of the four star tables read back from the target."""
     return table_counts(

@@ -9,6 +9,7 @@ stopped run left behind.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,31 +29,64 @@ def write_table(
     writer.save(path)
 
 
-def publish_table(
-    df: DataFrame,
-    target: str,
-    name: str,
-    fmt: str = "parquet",
-    catalog: bool = False,
-    options: Mapping[str, str] | None = None,
-) -> None:
-    """Replace table ``name`` in a target store.
+@dataclass(frozen=True)
+class Destination:
+    """A store that tables are published to under fixed names.
 
-    With ``catalog`` the target is a database of the session catalog and the
-    table is saved with ``saveAsTable``; otherwise the target is a folder and
-    the table goes to ``<target>/<name>`` in format ``fmt``.
+    By default ``target`` is a folder with one folder per table.  With
+    ``catalog`` it is a database of the session catalog.  With
+    ``table_option`` it isn't used: the connector ``fmt`` gets the table's name
+    in that option, as in ``Destination(fmt="jdbc", table_option="dbtable",
+    options={"url": ...})``.  ``options`` go to every read and write;
+    ``names`` rename tables.
     """
-    writer = df.write.format(fmt).mode("overwrite").options(**(options or {}))
-    if catalog:
-        writer.saveAsTable(f"{target}.{name}")
-    else:
-        writer.save(f"{target.rstrip('/')}/{name}")
+
+    target: str = ""
+    fmt: str = "parquet"
+    catalog: bool = False
+    options: Mapping[str, str] = field(default_factory=dict)
+    names: Mapping[str, str] = field(default_factory=dict)
+    table_option: str | None = None
+
+    def name_of(self, table: str) -> str:
+        name = self.names.get(table, table)
+        if self.table_option:
+            return name
+        return f"{self.target}.{name}" if self.catalog else f"{self.target.rstrip('/')}/{name}"
+
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Write ``df`` in place of the table's previous content."""
+        writer = df.write.format(self.fmt).mode("overwrite").options(**self.options)
+        if self.table_option:
+            writer.option(self.table_option, self.name_of(table)).save()
+        elif self.catalog:
+            writer.saveAsTable(self.name_of(table))
+        else:
+            writer.save(self.name_of(table))
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        if self.catalog and not self.table_option:
+            return spark.table(self.name_of(table))
+        reader = spark.read.format(self.fmt).options(**self.options)
+        if self.table_option:
+            return reader.option(self.table_option, self.name_of(table)).load()
+        return reader.load(self.name_of(table))
+
+
+def as_destination(target: str | Destination, fmt: str = "parquet", catalog: bool = False) -> Destination:
+    """``target`` itself if it is a destination, else the folder or database."""
+    return target if isinstance(target, Destination) else Destination(target, fmt, catalog)
+
+
+def publish_table(
+    df: DataFrame, target: str | Destination, name: str, fmt: str = "parquet", catalog: bool = False
+) -> None:
+    """Replace table ``name`` in a target store."""
+    as_destination(target, fmt, catalog).replace(name, df)
 
 
 def read_published(
-    spark: SparkSession, target: str, name: str, fmt: str = "parquet", catalog: bool = False
+    spark: SparkSession, target: str | Destination, name: str, fmt: str = "parquet", catalog: bool = False
 ) -> DataFrame:
     """Read back a table written by ``publish_table``."""
-    if catalog:
-        return spark.table(f"{target}.{name}")
-    return spark.read.format(fmt).load(f"{target.rstrip('/')}/{name}")
+    return as_destination(target, fmt, catalog).read(spark, name)
