@@ -15,6 +15,7 @@ from jobmart.plans import (
     deliveries,
     demand,
     graphs,
+    guidance,
     models,
     openings,
     pipeline,
@@ -597,6 +598,18 @@ def posting_history(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.posting_history(d.postings, d.updates)
 
 
+def position_skill_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """How much of a position's skill demand each other position covers."""
+    d = Deliveries(spark, root)
+    return guidance.position_skill_bridge(d.postings, d.skills)
+
+
+def recommend_skills(spark: SparkSession, root: str) -> DataFrame:
+    """Ten further skills for each held-out posting."""
+    d = Deliveries(spark, root)
+    return guidance.recommend_skills(d.postings, d.skills)
+
+
 # How long postings stay open.
 
 
