@@ -19,6 +19,17 @@ from jobmart.plans.common import has_link, posting_countries, posting_skills
 TOLERANCE = 1e-9
 
 
+def valid_checks(checks: DataFrame) -> DataFrame:
+    """(job_link, state, day) of the checks that found a page open or closed on
+    a real date."""
+    state, day = F.lower(strip_ws("page_state")), parse_date10("checked_on")
+    return (
+        checks.filter(has_link())
+        .select("job_link", state.alias("state"), day.alias("day"))
+        .filter(F.col("state").isin("open", "closed") & F.col("day").isNotNull())
+    )
+
+
 def posting_lifetimes(postings: DataFrame, checks: DataFrame) -> DataFrame:
     """First day, last day seen open and closing day of every checked posting.
 
@@ -27,11 +38,8 @@ def posting_lifetimes(postings: DataFrame, checks: DataFrame) -> DataFrame:
     are gathered as a set, which the calendar bounds however often its page is
     checked, and which is combined before the shuffle.
     """
-    state, day = F.lower(strip_ws("page_state")), parse_date10("checked_on")
     seen = (
-        checks.filter(has_link())
-        .select("job_link", state.alias("state"), day.alias("day"))
-        .filter(F.col("state").isin("open", "closed") & F.col("day").isNotNull())
+        valid_checks(checks)
         .groupBy("job_link")
         .agg(
             F.max(F.when(F.col("state") == "open", F.col("day"))).alias("last_open_day"),

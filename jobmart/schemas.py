@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DateType,
-    LongType,
     StringType,
     StructField,
     StructType,
@@ -52,25 +50,8 @@ RAW_SUMMARIES_TEXT = StructType(
     [StructField("job_link", StringType()), StructField("job_summary", StringType())]
 )
 
-# Typed postings CSV schema: dates and flags parsed on read.
-RAW_POSTINGS_TYPED = StructType(
-    [
-        StructField("job_link", StringType()),
-        StructField("last_processed_time", DateType()),
-        StructField("got_summary", BooleanType()),
-        StructField("got_ner", BooleanType()),
-        StructField("is_being_worked", BooleanType()),
-        StructField("job_title", StringType()),
-        StructField("company", StringType()),
-        StructField("job_location", StringType()),
-        StructField("first_seen", DateType()),
-        StructField("search_city", StringType()),
-        StructField("search_country", StringType()),
-        StructField("search_position", StringType()),
-        StructField("job_level", StringType()),
-        StructField("job_type", StringType()),
-    ]
-)
+# The log of later looks at postings' pages.
+RAW_CHECKS = StructType([StructField(c, StringType()) for c in ("job_link", "checked_on", "page_state")])
 
 STAGED_JOBS = StructType(
     [
@@ -90,10 +71,3 @@ STAGED_JOB_COLUMNS = tuple(f.name for f in STAGED_JOBS.fields)
 
 FACT_COLUMNS = ("job_link", "job_title", "company", "search_title", "location_id", "date_id")
 LOCATION_KEY = ("default_job_location", "city", "country")
-
-SKILLS_DIM = StructType(
-    [StructField("job_link", StringType()), StructField("skills_list", ArrayType(StringType()))]
-)
-LOCATION_DIM_COLUMNS = LOCATION_KEY + ("location_id",)
-DATE_DIM_COLUMNS = ("first_seen", "date_id", "year", "month", "day", "day_of_week", "month_name")
-ID_TYPE = LongType()

@@ -50,7 +50,7 @@ def static_skill_pairs(skills: DataFrame) -> DataFrame:
     return pairs
 
 
-def _start(
+def start(
     df: DataFrame,
     sink: Callable[[DataFrame, int], None],
     checkpoint: str,
@@ -84,7 +84,7 @@ def start_stage_postings(
         write_table(batch.filter(~clean), f"{out}/quarantine/{BATCH_COLUMN}={batch_id}")
         batch.unpersist()
 
-    return _start(validated, sink, checkpoint, "append", available_now)
+    return start(validated, sink, checkpoint, "append", available_now)
 
 
 def staged_rows(spark: SparkSession, out: str) -> DataFrame:
@@ -129,7 +129,7 @@ def start_latest_postings(
         )
         .select("job_link", *[F.col(f"_best.{c}").alias(c) for c in keep])
     )
-    return _start(best, batch_writer(out), checkpoint, "update", available_now)
+    return start(best, batch_writer(out), checkpoint, "update", available_now)
 
 
 def latest_table(spark: SparkSession, out: str) -> DataFrame:
@@ -157,7 +157,7 @@ def start_skill_counts_by_country(
     counts = pairs.join(static_skill_pairs(skills), "job_link").groupBy("country", "skill").agg(
         F.count(F.lit(1)).alias("postings")
     )
-    return _start(counts, batch_writer(out), checkpoint, "update", available_now)
+    return start(counts, batch_writer(out), checkpoint, "update", available_now)
 
 
 def skill_counts_table(spark: SparkSession, out: str) -> DataFrame:
@@ -186,7 +186,7 @@ def start_daily_new_postings(
         .dropDuplicates(["job_link", "day_start", "country"])
     )
     counts = rows.groupBy("day_start", "country").agg(F.count(F.lit(1)).alias("postings"))
-    return _start(counts, batch_writer(out), checkpoint, "update", available_now)
+    return start(counts, batch_writer(out), checkpoint, "update", available_now)
 
 
 def daily_new_postings_table(spark: SparkSession, out: str) -> DataFrame:
@@ -215,7 +215,7 @@ def start_skill_first_seen(
         F.min(F.struct(F.col("day"), F.col("job_link"))).alias("_first")
     )
     flat = first.select("skill", F.col("_first.day").alias("first_day"), F.col("_first.job_link").alias("first_link"))
-    return _start(flat, batch_writer(out), checkpoint, "update", available_now)
+    return start(flat, batch_writer(out), checkpoint, "update", available_now)
 
 
 def skill_first_seen_table(spark: SparkSession, out: str) -> DataFrame:
@@ -240,7 +240,7 @@ def start_company_postings(
         .dropDuplicates(["job_link", "company"])
     )
     counts = pairs.groupBy("company").agg(F.count(F.lit(1)).alias("postings"))
-    return _start(counts, batch_writer(out), checkpoint, "update", available_now)
+    return start(counts, batch_writer(out), checkpoint, "update", available_now)
 
 
 def company_postings_table(spark: SparkSession, out: str) -> DataFrame:
