@@ -99,7 +99,10 @@ def classify_quality(
     result = scored.withColumn("prior", F.lit(float(corpus_mean)))
     for depth in range(1, len(sites) + 1):
         site = sites[:depth]
-        sums = scored.groupBy(*site).agg(F.count(F.lit(1)).alias("_n"), F.sum("evidence").alias("_sum"))
+        # Stored, the sums have a shuffle of their own or none, so that Spark can split a site with many documents.
+        sums = stored(
+            scored.groupBy(*site).agg(F.count(F.lit(1)).alias("_n"), F.sum("evidence").alias("_sum")), "site-sums"
+        )
         others = (F.col("_sum") - F.col("evidence") + prior_documents * F.col("prior")) / (
             F.col("_n") - 1 + prior_documents
         )
