@@ -6,11 +6,11 @@ with neither a letter nor a digit directly before or after it.
 
 Skill tagging avoids testing every skill against every text.  Any maximal
 run of letters and digits inside a skill must appear as a whole word of
-any text that mentions the skill, so each skill is keyed by its longest
-such run and joined to the distinct words of each text on that key; only
-those candidates are checked with the exact boundary test.  Skills with no
-letter or digit at all are keyed by their first character instead, joined
-to the distinct characters of each text.
+any text that mentions the skill, so each skill is looked up by the one of
+its runs that the fewest texts hold; only the texts with that word are
+checked with the exact boundary test.  Skills with no letter or digit at all
+are looked up by their first character.  Words travel without their texts,
+which join their candidate skills once.
 """
 
 from __future__ import annotations
@@ -88,10 +88,8 @@ def skill_vocabulary_links(skills: DataFrame, min_links: int = 5) -> DataFrame:
     )
 
 
-def _keyed_vocabulary(vocab: DataFrame) -> DataFrame:
-    runs = F.filter(F.split(F.col("skill"), _NON_ALNUM), lambda w: w != "")
-    longest = F.array_max(F.transform(runs, lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))))
-    return vocab.select("skill", longest["w"].alias("word"), F.substring("skill", 1, 1).alias("first_char"))
+def _words(text: str) -> Column:
+    return F.filter(F.split(F.col(text), _NON_ALNUM), lambda w: w != "")
 
 
 def skills_from_summaries(summaries: DataFrame, skills: DataFrame, min_links: int = 5) -> DataFrame:
@@ -100,34 +98,42 @@ def skills_from_summaries(summaries: DataFrame, skills: DataFrame, min_links: in
     The vocabulary is the normalized skills of the skills delivery held by
     at least ``min_links`` links.
     """
-    keyed = _keyed_vocabulary(skill_vocabulary_links(skills, min_links))
-    # De-duplicate the raw texts first: the shuffle spreads the texts over
-    # tasks before the costly normalization and word splitting run.
-    texts = (
+    vocabulary, _ = materialize(skill_vocabulary_links(skills, min_links), "vocabulary")
+    symbols = vocabulary.filter(F.size(_words("skill")) == 0).select(F.substring("skill", 1, 1).alias("word"), "skill")
+    terms = F.array_distinct(_words("text"))
+    if not symbols.isEmpty():
+        terms = F.array_union(terms, F.split(F.regexp_replace("text", "[\\p{L}\\p{N}]+", ""), ""))
+    # Texts are de-duplicated first: the shuffle spreads them over tasks before
+    # the costly normalization and word splitting run.  Two texts of a link with
+    # the same hash only share their candidates.
+    texts, _ = materialize(
         summaries.filter(F.col("job_summary").isNotNull())
         .select("job_link", "job_summary")
         .distinct()
         .select("job_link", normalized_summary("job_summary").alias("text"))
+        .select("job_link", F.xxhash64("text").alias("text_hash"), "text", terms.alias("terms")),
+        "summary-texts",
     )
-    words = texts.select(
-        "job_link",
-        "text",
-        F.explode(F.array_distinct(F.filter(F.split("text", _NON_ALNUM), lambda w: w != ""))).alias("word"),
+    runs = vocabulary.select("skill", F.explode(F.array_distinct(_words("skill"))).alias("word"))
+    held = checked_broadcast_join(texts.select(F.explode("terms").alias("word")), runs.select("word").distinct(), "word")
+    rarest = (
+        runs.join(held.groupBy("word").agg(F.count(F.lit(1)).alias("texts")), "word", "left")
+        .groupBy("skill")
+        .agg(F.min(F.struct(F.coalesce("texts", F.lit(0)).alias("texts"), "word"))["word"].alias("word"))
+    )
+    keyed = rarest.select("word", "skill").unionByName(symbols)
+    words = texts.select("job_link", "text_hash", F.explode("terms").alias("word"))
+    candidates = (
+        checked_broadcast_join(words, keyed, "word")
+        .groupBy("job_link", "text_hash")
+        .agg(F.collect_set("skill").alias("skills"))
     )
-    keyed, _ = materialize(keyed, "vocabulary")
-    candidates = checked_broadcast_join(
-        words, keyed.filter(F.col("word").isNotNull()).select("word", "skill"), "word"
-    ).select("job_link", "text", "skill")
-    symbols = keyed.filter(F.col("word").isNull()).select("first_char", "skill")
-    if symbols.limit(1).count() > 0:
-        chars = texts.select(
-            "job_link", "text", F.explode(F.array_distinct(F.split("text", ""))).alias("first_char")
-        )
-        candidates = candidates.unionByName(
-            checked_broadcast_join(chars, symbols, "first_char").select("job_link", "text", "skill")
-        )
     return (
-        candidates.filter(mentions_word(F.col("text"), F.col("skill")))
+        texts.select("job_link", "text_hash", "text")
+        .join(candidates, ["job_link", "text_hash"])
+        .select("job_link", "text", F.explode("skills").alias("skill"))
+        .filter(F.contains("text", "skill"))
+        .filter(mentions_word(F.col("text"), F.col("skill")))
         .select("job_link", "skill")
         .distinct()
     )
@@ -138,9 +144,9 @@ def backfill_skills(
 ) -> DataFrame:
     """Extracted (posting, skill) pairs, completed with skills mentioned in
     the summaries of postings that have no extracted skill."""
-    extracted = posting_skills(postings, skills)
+    extracted, _ = materialize(posting_skills(postings, skills), "posting-skills")
     missing = posting_links(postings).join(extracted.select("job_link").distinct(), "job_link", "left_anti")
-    tagged = skills_from_summaries(summaries, skills, min_links).join(missing, "job_link", "left_semi")
+    tagged = skills_from_summaries(summaries.join(missing, "job_link", "left_semi"), skills, min_links)
     return extracted.withColumn("source", F.lit("extracted")).unionByName(
         tagged.withColumn("source", F.lit("summary"))
     )
