@@ -209,12 +209,6 @@ def integrity_checks(star: Star) -> DataFrame:
     checks = {
         "null_location_id": fact.filter(F.col("location_id").isNull()),
         "null_date_id": fact.filter(F.col("date_id").isNull()),
-        "dangling_location_id": fact.filter(F.col("location_id").isNotNull()).join(
-            loc.select("location_id"), "location_id", "left_anti"
-        ),
-        "dangling_date_id": fact.filter(F.col("date_id").isNotNull()).join(
-            dates.select("date_id"), "date_id", "left_anti"
-        ),
         "unused_location": loc.join(
             fact.select("location_id").filter(F.col("location_id").isNotNull()).distinct(),
             "location_id",
@@ -223,14 +217,22 @@ def integrity_checks(star: Star) -> DataFrame:
         "orphan_skills": star.skills.join(fact.select("job_link").distinct(), "job_link", "left_anti"),
     }
     counted = table_counts(fact.sparkSession, checks).withColumnRenamed("table_name", "check_name")
-    dup = [
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("rows"))
-        .select(F.lit(name).alias("check_name"), F.col("rows").cast("long"))
-        for name, df, key in (
-            ("duplicate_location_id", loc, "location_id"),
-            ("duplicate_date_id", dates, "date_id"),
-        )
+
+    # Rows are counted per id before they are matched, so a popular location is one row.
+    def per_id(df: DataFrame, key: str) -> DataFrame:
+        return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+
+    def repeats(df: DataFrame, key: str) -> DataFrame:
+        return df.groupBy(key).agg((F.count(F.lit(1)) - 1).alias("n"))
+
+    summed = {
+        "dangling_location_id": per_id(fact, "location_id").join(loc.select("location_id"), "location_id", "left_anti"),
+        "dangling_date_id": per_id(fact, "date_id").join(dates.select("date_id"), "date_id", "left_anti"),
+        "duplicate_location_id": repeats(loc, "location_id"),
+        "duplicate_date_id": repeats(dates, "date_id"),
+    }
+    sums = [
+        df.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows")).select(F.lit(name).alias("check_name"), "rows")
+        for name, df in summed.items()
     ]
-    return reduce(DataFrame.unionByName, [counted, *dup]).withColumnRenamed("rows", "violations")
+    return reduce(DataFrame.unionByName, [counted, *sums]).withColumnRenamed("rows", "violations")
