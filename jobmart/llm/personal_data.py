@@ -6,19 +6,23 @@ too, such as the name of an address's owner.  How much a word discloses is
 estimated from the corpus as the share of the entity's information that the
 word carries: pointwise mutual information over the entity's own information
 content, 1 if the word occurs only in documents with the entity and 0 if it
-occurs independently of it.  Words above the thresholds are generalised or
-removed where they stand beside the entity.
+occurs independently of it.  Counts are discounted, as a single meeting may be
+chance.  Few documents say little about a rare entity, so a word beside it also
+counts as disclosing if it mostly stands beside protected entities of any kind,
+as names do.  Words above the thresholds are generalised or removed wherever
+they stand in a text with the entity.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-import xxhash
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +37,11 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-EDGES = ".,;:!?\"'()[]{}<>«»¿¡"
+# A word may hold hyphens and apostrophes; they separate its parts.
+WORD = re.compile(r"[^\s!-&(-,./:-@\[-`{-~«»¿¡“”„…–—]+")
+PART = re.compile(r"[^'’‘-]+")
+# Their function words, such as "at", identify nobody; capitalised ones may ("Will").
+LANGUAGES = ("english", "french", "german", "spanish")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 FLUSH_TERMS = 200_000
 
@@ -43,7 +51,10 @@ class Disclosure:
     """When a word gives away the entity that it stands beside."""
 
     words: int = 4  # looked at on either side of an entity
-    min_contexts: int = 3  # different surroundings in which the two must meet
+    discount: float = 0.75  # taken off the number of texts in which the two meet
+    rare: int = 2  # texts up to which an entity is also judged by all entities
+    label: float = 0.05  # share of the texts with entities above which a word beside them
+    label_texts: int = 20  # (and in more texts than this) is a label, such as "phone"
     generalise: float = 0.6  # disclosed share from which a word is generalised
     remove: float = 0.9  # and from which it is removed
 
@@ -88,31 +99,63 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _term(word: str) -> str:
-    return word.lower().strip(EDGES)
+    return word.lower().strip("'’‘-")
 
 
-def _surroundings(text: str, spans: list, n_words: int) -> list[tuple[str, str, int, int, int]]:
-    """(entity, term, start, end, context) of the words beside each entity.
-    Words that are part of an entity themselves are left out."""
-    taken = [(start, end) for _, start, end in spans]
-    out = []
+def _without(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with blanks in place of its entities, as long as before."""
+    parts, done = [], 0
+    for start, end in sorted((start, end) for _, start, end in spans):
+        if end > done:
+            parts += [text[done:start], " " * (end - max(start, done))]
+            done = end
+    return "".join(parts) + text[done:]
+
+
+def _surroundings(
+    text: str, spans: list[tuple[str, int, int]], n_words: int, function_words: frozenset[str]
+) -> list[tuple[str, str]]:
+    """The distinct (entity, term) of the words beside each entity.  Function
+    words and words that are part of an entity themselves are left out."""
+    words = [(m.start(), "" if m[0] in function_words else _term(m[0])) for m in WORD.finditer(_without(text, spans))]
+    starts = [start for start, _ in words]
+    found = set()
     for kind, start, end in spans:
         value = text[start:end].lower()
         entity = f"{kind}:{value if kind in ('email', 'ip') else _digits(value)}"
-        reach = 24 * n_words
-        behind = [*re.finditer(r"\S+", text[max(0, start - reach) : start])][-n_words:]
-        ahead = [*re.finditer(r"\S+", text[end : end + reach])][:n_words]
-        places = [(m, max(0, start - reach)) for m in behind] + [(m, end) for m in ahead]
-        words = [(_term(m[0]), at + m.start(), at + m.end()) for m, at in places]
-        context = xxhash.xxh64_intdigest(" ".join(w for w, _, _ in words).encode("utf-8", "surrogatepass")) >> 1
-        for term, s, e in words:
-            if len(term) > 3 and term.isalpha() and not any(s < b and a < e for a, b in taken):
-                out.append((entity, term, s, e, context))
-    return out
+        behind, ahead = bisect_left(starts, start), bisect_left(starts, end)
+        beside = words[max(0, behind - n_words) : behind] + words[ahead : ahead + n_words]
+        found.update((entity, term) for _, term in beside if len(term) > 3 and term.isalpha())
+    return sorted(found)
+
+
+def _places(text: str, terms: dict[str, str]) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of every place of the terms outside of entities, also
+    as parts of longer words.  ``terms`` maps each term to its kind."""
+    longest = max(len(PART.findall(term)) for term in terms)
+    found = []
+    for word in WORD.finditer(_without(text, pattern_spans(text))):
+        parts = [(m.start(), m.end()) for m in PART.finditer(word[0])]
+        first = 0
+        while first < len(parts):
+            for last in range(min(len(parts), first + longest) - 1, first - 1, -1):
+                start, end = parts[first][0], parts[last][1]
+                kind = terms.get(word[0][start:end].lower())
+                if kind:
+                    found.append((kind, word.start() + start, word.start() + end))
+                    first = last
+                    break
+            first += 1
+    return sorted(found)
+
+
+def _as_rows(spans: list[tuple[str, int, int]]) -> list[dict]:
+    return [{"kind": kind, "start": start, "end": end} for kind, start, end in spans]
 
 
 def _scan(documents: DataFrame, n_words: int) -> DataFrame:
     """(id, version, spans, near) of every text, in one pass over the texts."""
+    function_words = frozenset(w for x in LANGUAGES for w in StopWordsRemover.loadDefaultStopWords(x))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -122,20 +165,16 @@ def _scan(documents: DataFrame, n_words: int) -> DataFrame:
                 {
                     "id": batch["id"],
                     "version": batch["version"],
-                    "spans": [[{"kind": k, "start": s, "end": e} for k, s, e in found] for found in spans],
+                    "spans": [_as_rows(found) for found in spans],
                     "near": [
-                        [
-                            {"entity": x, "term": t, "start": s, "end": e, "context": c}
-                            for x, t, s, e, c in (_surroundings(text, found, n_words) if found else ())
-                        ]
+                        [{"entity": x, "term": t} for x, t in (_surroundings(text, found, n_words, function_words) if found else ())]
                         for text, found in zip(texts, spans)
                     ],
                 }
             )
 
     kind = documents.schema["id"].dataType.simpleString()
-    near = "array<struct<entity:string,term:string,start:int,end:int,context:bigint>>"
-    return documents.mapInPandas(scan, f"id {kind}, version long, spans {SPANS}, near {near}")
+    return documents.mapInPandas(scan, f"id {kind}, version long, spans {SPANS}, near array<struct<entity:string,term:string>>")
 
 
 def _term_documents(documents: DataFrame) -> DataFrame:
@@ -146,7 +185,7 @@ def _term_documents(documents: DataFrame) -> DataFrame:
         seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"]:
-                seen.update({w.strip(EDGES) for w in set((text or "").lower().split())})
+                seen.update({_term(word) for word in set(WORD.findall(text or ""))})
                 if len(seen) >= FLUSH_TERMS:
                     yield pd.DataFrame(seen.items(), columns=["term", "documents"])
                     seen.clear()
@@ -155,37 +194,52 @@ def _term_documents(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInPandas(count, "term string, documents long")
 
 
-def _revealing_terms(scanned: DataFrame, documents: DataFrame, rule: Disclosure) -> DataFrame:
+def _revealing_terms(scanned: DataFrame, near: DataFrame, documents: DataFrame, rule: Disclosure) -> DataFrame:
     """(entity, term, disclosed) of the words that give an entity away."""
-    near = scanned.select("id", "version", F.explode("near").alias("x")).select("id", "version", "x.*")
-    together = (
-        near.groupBy("entity", "term", "context", "id", "version")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("entity", "term")
-        .agg(F.countDistinct("context").alias("contexts"), F.countDistinct("id", "version").alias("both"))
-        .filter(F.col("contexts") >= rule.min_contexts)
-    )
-    together = stored(together, "personal-terms")
-    entities = near.select("entity", "id", "version").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
-    wanted = together.select("term").distinct()
-    with_term = (
-        checked_broadcast_join(_term_documents(documents), wanted, "term", "left_semi")
-        .groupBy("term")
-        .agg(F.sum("documents").alias("with_term"))
-    )
-    n = F.lit(float(max(scanned.count(), 2)))
-    # terms are normalised alike on both sides, so with_term >= both
-    unexplained = F.log(F.greatest(F.col("with_term") / F.col("both"), F.lit(1.0)))
-    information = F.log(n / F.col("with_entity"))
-    disclosed = F.when(information > 0, 1 - unexplained / information).otherwise(0.0)
+    together = stored(near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")), "personal-terms")
+    count_texts = lambda key: near.select(key, "id", "version").distinct().groupBy(key).agg(F.count(F.lit(1)).alias(f"with_{key}"))
+    beside_any = count_texts("term").withColumnRenamed("with_term", "beside_any")
+    with_term = _term_documents(documents).groupBy("term").agg(F.sum("documents").alias("with_term"))
+    sizes = scanned.agg(F.count(F.lit(1)), F.count_if(F.size("spans") > 0)).first()
+    n, with_any = float(max(sizes[0], 2)), float(max(sizes[1], 1))
+
+    def share(meetings: Column, texts: Column) -> Column:
+        """Of the information in something that ``texts`` texts have, what a word
+        carries that meets it in ``meetings`` of them."""
+        unexplained = F.log(F.greatest(F.col("with_term") / (meetings - rule.discount), F.lit(1.0)))
+        information = F.log(F.lit(n) / texts)
+        return F.when(information > 0, 1 - unexplained / information).otherwise(0.0)
+
+    is_label = F.col("beside_any") > max(rule.label * with_any, rule.label_texts)
+    by_all = F.when((F.col("with_entity") <= rule.rare) & ~is_label, share(F.col("beside_any"), F.lit(with_any)))
+    # a word joined to a number is a word of its own only once the number is taken out
+    known = F.greatest(F.coalesce("with_term", F.lit(0)), F.col("beside_any"))
     return (
-        together.join(entities, "entity")
-        .join(with_term, "term")
-        .select("entity", "term", disclosed.alias("disclosed"))
+        together.join(count_texts("entity"), "entity")
+        .join(beside_any.join(with_term, "term", "left").withColumn("with_term", known), "term")
+        .select("entity", "term", F.greatest(share(F.col("both"), F.col("with_entity")), by_all).alias("disclosed"))
         .filter(F.col("disclosed") >= rule.generalise)
     )
 
 
+def _revealing_places(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """(id, version, words): the places of each text's ``terms`` in all of it."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            places = [
+                _as_rows(_places(text, {t["term"]: t["kind"] for t in terms}))
+                for text, terms in zip(batch["text"], batch["terms"])
+            ]
+            yield pd.DataFrame({"id": batch["id"], "version": batch["version"], "words": places})
+
+    keyed = documents.withColumn("_id", F.xxhash64("id"))  # a null id has a hash too
+    texts = checked_broadcast_join(keyed, terms.withColumn("_id", F.xxhash64("id")).drop("id"), ["_id", "version"])
+    kind = documents.schema["id"].dataType.simpleString()
+    found = texts.select("id", "version", "text", "terms").mapInPandas(find, f"id {kind}, version long, words {SPANS}")
+    return found.groupBy("id", "version").agg(F.first("words").alias("words"))
+
+
 def find_personal_data(
     documents: DataFrame, rule: Disclosure = Disclosure(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -197,17 +251,17 @@ def find_personal_data(
     """
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"))
     scanned = stored(_scan(rows, rule.words), "personal-spans")
-    revealing = _revealing_terms(scanned, rows, rule)
+    near = scanned.select("id", "version", F.explode("near").alias("x")).select("id", "version", "x.*").distinct()
+    revealing = _revealing_terms(scanned, near, rows, rule)
     action = F.when(F.col("disclosed") >= rule.remove, "remove").otherwise("general")
-    words = (
-        scanned.select("id", "version", F.explode("near").alias("x"))
-        .select("id", "version", "x.entity", "x.term", "x.start", "x.end")
-        .join(revealing, ["entity", "term"])
-        .groupBy("id", "version", "start", "end")
+    terms = (
+        checked_broadcast_join(near, revealing, ["entity", "term"])
+        .groupBy("id", "version", "term")
         .agg(F.max("disclosed").alias("disclosed"))
         .groupBy("id", "version")
-        .agg(F.sort_array(F.collect_list(F.struct(action.alias("kind"), "start", "end"))).cast(SPANS).alias("words"))
+        .agg(F.collect_list(F.struct("term", action.alias("kind"))).alias("terms"))
     )
+    words = _revealing_places(rows, terms)
     joined = scanned.join(
         words.select(F.col("id").alias("_id"), F.col("version").alias("_version"), "words"),
         F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")),

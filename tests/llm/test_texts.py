@@ -70,6 +70,18 @@ def test_words_that_give_an_address_away_are_masked(spark):
     assert len(masked) == len(rows)
 
 
+def test_names_beside_rare_addresses_are_masked(spark):
+    # made-up people, each named beside an address that occurs once or twice
+    rows = [(1, "many words from Zebulon at z.q@example.com with text"), (2, "text from Quark at q@example.com and item")]
+    rows += [(3, "many words by Quark at q@example.com with text")]
+    rows += [(100 + i, "many words from by at with text and item person") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.sanitise(docs, personal_data.find_personal_data(docs)).collect()}
+    assert masked[1] == "many words from [NAME] at [EMAIL] with text"
+    assert masked[2] in ("text from  at [EMAIL] and item", "text from [NAME] at [EMAIL] and item")
+    assert masked[100] == rows[-1][1]
+
+
 def test_no_documents(no_documents, spark):
     assert personal_data.find_personal_data(no_documents).count() == 0
     assert host_rules.judge_documents(no_documents).count() == 0
