@@ -125,7 +125,7 @@ def _surroundings(
         entity = f"{kind}:{value if kind in ('email', 'ip') else _digits(value)}"
         behind, ahead = bisect_left(starts, start), bisect_left(starts, end)
         beside = words[max(0, behind - n_words) : behind] + words[ahead : ahead + n_words]
-        found.update((entity, term) for _, term in beside if len(term) > 3 and term.isalpha())
+        found.update((entity, term) for _, term in beside if term)
     return sorted(found)
 
 

@@ -74,14 +74,27 @@ def test_names_beside_rare_addresses_are_masked(spark):
     # made-up people, each named beside an address that occurs once or twice
     rows = [(1, "many words from Zebulon at z.q@example.com with text"), (2, "text from Quark at q@example.com and item")]
     rows += [(3, "many words by Quark at q@example.com with text")]
+    rows += [(10 + i, f"person Kim at k{i}@example.com and text") for i in range(5)]
     rows += [(100 + i, "many words from by at with text and item person") for i in range(90)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     masked = {r.doc_id: r.text for r in personal_data.sanitise(docs, personal_data.find_personal_data(docs)).collect()}
     assert masked[1] == "many words from [NAME] at [EMAIL] with text"
     assert masked[2] in ("text from  at [EMAIL] and item", "text from [NAME] at [EMAIL] and item")
+    assert all("Kim" not in masked[10 + i] and "person" in masked[10 + i] for i in range(5))
     assert masked[100] == rows[-1][1]
 
 
+def test_names_are_masked_in_the_whole_text(spark):
+    # made-up people with short and joined names, named again far from their address
+    far = "with item and text " * 10
+    names = ["Lee", "O'Neil", "Anne-Marie", "Zebulon"]
+    rows = [(i, f"{far}by {n} at {i}@example.com {far}and {n}'s item, {n.upper()}.") for i, n in enumerate(names)]
+    rows += [(100 + i, "text by many with item and word") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.sanitise(docs, personal_data.find_personal_data(docs)).collect()}
+    assert [masked[i] for i in range(4)] == [f"{far}by [NAME] at [EMAIL] {far}and [NAME]'s item, [NAME]."] * 4
+
+
 def test_no_documents(no_documents, spark):
     assert personal_data.find_personal_data(no_documents).count() == 0
     assert host_rules.judge_documents(no_documents).count() == 0
