@@ -282,16 +282,15 @@ def count_spans(spans: Column, kind: str) -> Column:
 
 
 def _mask(text: str, spans: list) -> str:
-    """The text with spans replaced by what they are; overlapping ones by the
-    first of them."""
+    """The text with spans replaced by what they are; overlapping ones, as a
+    whole, by the first of them."""
     parts, done = [], 0
     for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-        if span["start"] < done:
-            continue
-        word = text[span["start"] : span["end"]]
-        label = {"remove": "", "general": "[NAME]" if word[:1].isupper() else "[WORD]"}
-        parts += [text[done : span["start"]], label.get(span["kind"], f"[{span['kind'].upper()}]")]
-        done = span["end"]
+        if span["start"] >= done:
+            word = text[span["start"] : span["end"]]
+            label = {"remove": "", "general": "[NAME]" if word[:1].isupper() else "[WORD]"}
+            parts += [text[done : span["start"]], label.get(span["kind"], f"[{span['kind'].upper()}]")]
+        done = max(done, span["end"])
     return "".join(parts) + text[done:]
 
 

@@ -95,6 +95,13 @@ def test_names_are_masked_in_the_whole_text(spark):
     assert [masked[i] for i in range(4)] == [f"{far}by [NAME] at [EMAIL] {far}and [NAME]'s item, [NAME]."] * 4
 
 
+def test_overlapping_spans_are_masked_as_a_whole(spark):
+    # a made-up number that runs into a made-up address
+    docs = spark.createDataFrame([(1, "Tel +49 30 1234567 007bond@x.com now")], "doc_id long, text string")
+    found = personal_data.find_personal_data(docs)
+    assert personal_data.sanitise(docs, found).first().text == "Tel [PHONE] now"
+
+
 def test_no_documents(no_documents, spark):
     assert personal_data.find_personal_data(no_documents).count() == 0
     assert host_rules.judge_documents(no_documents).count() == 0
