@@ -22,18 +22,37 @@ from jobmart.llm.words import bound
 
 TABLES = 3
 PRINT_WIDTH = 8  # cells in each table of the written fingerprint
-PARAGRAPH_WORDS = 24
+HEAD_WORDS = 32  # at the beginning of a text, cut into smaller runs
+# The most words in a run, and the characters of a word that ends one.
+HEAD_RUN = (3, 6)
+RUN = (48, 12)
 GROWTH = 4  # of the tables after a failure
 PASSES = 4  # over the three tables before a difference counts as too large
 CHECK_SEED = 101
 
 
+def _runs(text: Column, most: int, long_word: int) -> Column:
+    """A text cut at line ends, after words of ``long_word`` characters or more,
+    and after ``most`` words without one."""
+    space = r"[^\S\n]*+"
+    short = rf"(?:(?!\S{{{long_word}}})\S++{space}){{1,{most - 1}}}+"
+    run = rf"{short}(?:\S++{space})?+|\S++{space}"
+    return F.regexp_extract_all(text, F.lit(run), F.lit(0))
+
+
 def paragraph_digests(text: Column) -> Column:
-    """The distinct 64-bit digests of a text's paragraphs: its lines, or runs
-    of 24 words in longer ones.  White space between paragraphs is ignored."""
-    runs = F.regexp_extract_all(
-        F.coalesce(text, F.lit("")), F.lit(r"(?:\S++[^\S\n]*+){1,%d}+" % PARAGRAPH_WORDS), F.lit(0)
-    )
+    """The distinct 64-bit digests of a text's paragraphs: its lines, or runs of
+    words in longer ones.  Runs end after long words, so those behind an
+    inserted or deleted word stay the same.  They are shorter in the first words
+    of a text, which are all that a short text has.  White space between
+    paragraphs is ignored."""
+
+    def of(whole: Column) -> Column:
+        head = F.regexp_extract(whole, r"^\s*+(?:\S++\s*+){0,%d}+" % HEAD_WORDS, 0)
+        tail = F.substr(whole, F.length(head) + 1)
+        return F.concat(_runs(head, *HEAD_RUN), _runs(tail, *RUN))
+
+    runs = bound(F.coalesce(text, F.lit("")), of)
     return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(F.rtrim(run))))
 
 

@@ -83,6 +83,20 @@ def test_sketches_recover_every_difference(spark):
     assert got == {p[0]: p[4:] for p in pairs}
 
 
+def test_near_copies_without_line_breaks_stay_alike(spark):
+    # made-up words of 2 to 13 letters
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=rng.choice([2, 3, 4, 5, 6, 7, 8, 13]))) for _ in range(2000)]
+    rows = [
+        (0, " ".join(words), " ".join([*words[:3], "inserted", *words[3:]])),
+        (1, " ".join(words), " ".join([*words[:100], "new", *words[100:]])),
+        (2, "one two three four five six seven eight", "one two three four five six other end"),
+    ]
+    versions = spark.createDataFrame([(*row, "") for row in rows], "doc_id long, text string, edited string, next_text string")
+    near = {r.doc_id: r.near_edited for r in paragraph_sketch.fingerprint_versions(versions).collect()}
+    assert near[0] > 0.95 and near[1] > 0.95 and 0.5 <= near[2] < 1
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_versions_of_odd_texts(odd_documents, no_documents, empty):
     docs = no_documents if empty else odd_documents
