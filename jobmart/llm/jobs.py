@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.llm import host_rules, packing, personal_data, simhash, site_quality, url_filter
+from jobmart.llm import host_rules, packing, personal_data, simhash, site_quality, url_filter, word_table
 from jobmart.llm.mixing import mix_sources
 from jobmart.llm.tokens import vocabulary_path
 from jobmart.llm.url_labels import labelled_urls
@@ -78,3 +78,15 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.token_pieces(_table(spark, folder, "documents"), vocabulary_path())
     summed = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(summed)
+
+
+def encode_and_decode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids and the text that they are decoded to, as digests."""
+    vocabulary = vocabulary_path()
+    encoded = word_table.encode_texts(_table(spark, folder, "documents"), vocabulary)
+    return word_table.decode_ids(encoded, vocabulary).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

@@ -75,6 +75,10 @@ class TextEncoder:
                 return np.frombuffer(self._encode(first) + b"".join(parts), "<u4")
         return np.frombuffer(self._encode(text), "<u4")
 
+    def pieces(self) -> list[bytes]:
+        """The bytes that each id stands for, special tokens included."""
+        return [self._encoding.decode_single_token_bytes(i) for i in range(self._encoding.n_vocab)]
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
