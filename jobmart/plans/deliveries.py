@@ -20,6 +20,7 @@ from jobmart.plans.star import date_dim, jobs_fact, location_dim
 from jobmart.schemas import FACT_COLUMNS, POSTING_COLUMNS
 from jobmart.sources import fs
 from jobmart.sources.sinks import write_table
+from jobmart.sources.versions import VersionedTables
 
 BASE = "base"
 UPDATE = "update"
@@ -209,9 +210,12 @@ def apply_delivery(spark: SparkSession, store: str, delivery: DataFrame) -> Data
     return spark.read.parquet(f"{new_base}/jobs_fact_table")
 
 
-def merge_delivery(current: DataFrame, delivery: DataFrame, path: str) -> DataFrame:
-    """Write the merged postings to ``path``, replacing what was there, and
-    read them back.  The merge is deterministic, so a stopped merge rerun
-    writes the same table."""
-    write_table(upsert_postings(current, delivery), path)
-    return current.sparkSession.read.parquet(path)
+def merge_delivery(current: DataFrame, delivery: DataFrame, store: VersionedTables) -> DataFrame:
+    """Put the merged postings in place of the store's ``postings`` table and
+    read them back.
+
+    ``current`` may be that table itself: the merge is written as a new version,
+    and readers keep the old one until the new one is complete.  The merge is
+    deterministic, so a stopped one rerun gives the same table."""
+    store.publish(max(store.versions(), default=0) + 1, {"postings": upsert_postings(current, delivery)})
+    return store.read("postings")

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmart.operators.joins import materialize
 from jobmart.plans.staging import stage_postings, stage_raw, stage_skills
 from jobmart.plans.star import (
     STAR_TABLES,
@@ -43,7 +44,8 @@ def build_and_publish(
 ) -> DataFrame:
     """Build the star, check its ids, publish the four tables and return the
     fact as read back from the target."""
-    star = build_star_from_raw(raw_postings, raw_skills)
+    jobs, _ = materialize(stage_postings(raw_postings), "staged-jobs")  # parsed once for all tables
+    star = build_star(jobs, stage_skills(raw_skills))
     check_unique_ids(star)
     publish_star(star, target, fmt=fmt, catalog=catalog)
     return read_published(raw_postings.sparkSession, target, "jobs_fact_table", fmt, catalog)

@@ -22,6 +22,7 @@ from jobmart.functions.keys import date_id, natural_key_id
 from jobmart.functions.skills import split_skills
 from jobmart.schemas import FACT_COLUMNS, LOCATION_KEY
 from jobmart.sources.sinks import Destination, publish_table, read_published
+from jobmart.sources.versions import VersionedTables
 
 STAR_TABLES = ("jobs_fact_table", "skills_dim", "location_dim", "date_dim")
 
@@ -157,6 +158,42 @@ def published_star(spark: SparkSession, target: str | Destination) -> Star:
     return Star(*(read_published(spark, target, name) for name in STAR_TABLES))
 
 
+def publish_star_version(store: VersionedTables, version: int, star: Star) -> None:
+    """Publish the four tables together as a version that dashboards switch to
+    once it is complete."""
+    check_unique_ids(star)
+    store.publish(version, star.tables())
+
+
+def star_version(store: VersionedTables, version: int) -> Star:
+    """The four tables of one published version."""
+    return Star(*(store.read(name, version) for name in STAR_TABLES))
+
+
+def published_versions(store: VersionedTables) -> DataFrame:
+    """Every complete version's fact rows with their location, day and number of
+    skills rows, and whether readers get that version at the moment."""
+    current = store.current()
+
+    def rows(version: int) -> DataFrame:
+        star = star_version(store, version)
+        locations = star.locations.select("location_id", *LOCATION_KEY)
+        n_skills = star.skills.groupBy("job_link").agg(F.count(F.lit(1)).alias("skills_rows"))
+        return (
+            star.fact.join(locations, "location_id", "left")
+            .join(star.dates.select("date_id", "first_seen"), "date_id", "left")
+            .join(n_skills, "job_link", "left")
+            .select(
+                F.lit(version).alias("version"),
+                F.lit(version == current).alias("is_current"),
+                *("job_link", "job_title", "company", "search_title", *LOCATION_KEY, "first_seen"),
+                F.coalesce("skills_rows", F.lit(0).cast("long")).alias("skills_rows"),
+            )
+        )
+
+    return reduce(DataFrame.unionByName, map(rows, store.versions()))
+
+
 def table_counts(spark: SparkSession, named: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rows) for each named table, one lazy union of counts."""
     parts = [

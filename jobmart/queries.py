@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobmart.operators.joins import materialize
 from jobmart.plans import (
     deliveries,
     demand,
@@ -28,8 +29,10 @@ from jobmart.plans import (
 )
 from jobmart.plans import star as star_plans
 from jobmart.plans.common import posting_skills as _posting_skills
+from jobmart.schemas import POSTING_COLUMNS
 from jobmart.session import scratch_path
 from jobmart.sources.tables import POSTINGS, SKILLS, SUMMARIES, Deliveries
+from jobmart.sources.versions import VersionedTables
 
 
 def posting_skills(spark: SparkSession, root: str) -> DataFrame:
@@ -326,7 +329,20 @@ def latest_postings(spark: SparkSession, root: str) -> DataFrame:
 def upsert_posting_updates(spark: SparkSession, root: str) -> DataFrame:
     """The postings delivery merged with the later updates delivery."""
     d = Deliveries(spark, root)
-    return deliveries.merge_delivery(d.postings, d.updates, scratch_path(spark, "merged") + "/postings")
+    return deliveries.merge_delivery(d.postings, d.updates, VersionedTables(spark, scratch_path(spark, "merged")))
+
+
+def versioned_star_publish(spark: SparkSession, root: str) -> DataFrame:
+    """The star of each delivery published as a version, and the first restored."""
+    d = Deliveries(spark, root)
+    store = VersionedTables(spark, scratch_path(spark, "star-versions"))
+    skills = staging.stage_skills(d.skills)
+    merged = deliveries.upsert_postings(d.postings, d.updates).select(*POSTING_COLUMNS)
+    for version, postings in enumerate([deliveries.latest_postings(d.postings), merged], start=1):
+        jobs, _ = materialize(staging.stage_postings(postings), "staged-jobs")
+        star_plans.publish_star_version(store, version, star_plans.build_star(jobs, skills))
+    store.make_current(1)
+    return star_plans.published_versions(store)
 
 
 def new_postings_in_delivery(spark: SparkSession, root: str) -> DataFrame:

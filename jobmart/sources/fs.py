@@ -42,6 +42,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Make an empty file; an error if it exists."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, False).close()
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder with all it holds.  Only for folders that the caller
     itself made in the same run."""
