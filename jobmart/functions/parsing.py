@@ -17,8 +17,6 @@ _INSTANT = (
     "^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})"
     "(\\.[0-9]+)?(([+-])([0-9]{2})(:?([0-9]{2}))?)?\\z"
 )
-# Nanoseconds of any four-digit year, with 16 more digits of the fraction.
-_INSTANT_TYPE = "decimal(38,16)"
 
 
 def _col(c: str | Column) -> Column:
@@ -54,13 +52,14 @@ def is_valid_flag(c: str | Column) -> Column:
     return flag_state(c) != "unknown"
 
 
-def _nanos(seconds: Column) -> Column:
-    return (seconds.cast("decimal(12,0)") * F.lit(1_000_000_000)).cast("decimal(21,0)")
+def _instant(seconds: Column, fraction: Column) -> Column:
+    return F.struct(seconds.alias("seconds"), fraction.alias("fraction"))
 
 
 def processed_instant(c: str | Column) -> Column:
-    """Nanoseconds since the epoch (UTC) of a ``last_processed_time`` text, as
-    a decimal that holds any four-digit year and 25 digits of a second.
+    """When a ``last_processed_time`` text says, as (seconds since the epoch in
+    UTC, digits of the fraction without trailing zeros).  Such pairs compare like
+    the times, however many digits a fraction has.
 
     Accepts ``yyyy-mm-dd hh:mm:ss`` with an optional fraction and an optional
     ``+hh``, ``+hhmm`` or ``+hh:mm`` offset, or a bare real date read as
@@ -73,8 +72,7 @@ def processed_instant(c: str | Column) -> Column:
     hh = F.regexp_extract(s, _INSTANT, 2).cast("long")
     mi = F.regexp_extract(s, _INSTANT, 3).cast("long")
     ss = F.regexp_extract(s, _INSTANT, 4).cast("long")
-    digits = F.rpad(F.substring(F.regexp_extract(s, _INSTANT, 5), 2, 25), 25, "0")
-    frac_nanos = F.concat(F.substring(digits, 1, 9), F.lit("."), F.substring(digits, 10, 16)).cast("decimal(25,16)")
+    fraction = F.rtrim(F.ltrim(F.regexp_extract(s, _INSTANT, 5), F.lit(".")), F.lit("0"))
     sign = F.when(F.regexp_extract(s, _INSTANT, 7) == "-", F.lit(-1)).otherwise(F.lit(1))
     off_h = F.regexp_extract(s, _INSTANT, 8)
     off_m = F.regexp_extract(s, _INSTANT, 10)
@@ -83,7 +81,7 @@ def processed_instant(c: str | Column) -> Column:
         + F.when(off_m == "", F.lit(0)).otherwise(off_m.cast("long")) * 60
     )
     parsed_day = F.try_to_date(day, "yyyy-MM-dd")
-    timed = _nanos(F.unix_date(parsed_day).cast("long") * 86_400 + hh * 3600 + mi * 60 + ss - offset_sec) + frac_nanos
+    seconds = F.unix_date(parsed_day).cast("long") * 86_400 + hh * 3600 + mi * 60 + ss - offset_sec
     time_ok = (
         s.rlike(_INSTANT)
         & parsed_day.isNotNull()
@@ -92,7 +90,6 @@ def processed_instant(c: str | Column) -> Column:
         & (ss < 60)
         & (F.when(off_m == "", F.lit(0)).otherwise(off_m.cast("long")) < 60)
     )
-    bare = F.when(
-        s.rlike(_DATE10 + "\\z"), _nanos(F.unix_date(F.try_to_date(s, "yyyy-MM-dd")).cast("long") * 86_400)
-    )
-    return F.when(time_ok, timed.cast(_INSTANT_TYPE)).otherwise(bare.cast(_INSTANT_TYPE))
+    midnight = F.unix_date(F.try_to_date(s, "yyyy-MM-dd")).cast("long") * 86_400
+    bare = F.when(s.rlike(_DATE10 + "\\z") & midnight.isNotNull(), _instant(midnight, F.lit("")))
+    return F.when(time_ok, _instant(seconds, fraction)).otherwise(bare)

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.functions.parsing import parse_date10
+from jobmart.functions.parsing import parse_date10, processed_instant
 from jobmart.functions.text import strip_ws
+from jobmart.operators.latest import greatest_per_key
 from jobmart.plans.common import has_link, posting_countries, posting_skills
+from jobmart.plans.deliveries import posting_history
 
 # Shares this close to a half count as a half.
 TOLERANCE = 1e-9
@@ -129,3 +131,34 @@ def open_postings_by_day(postings: DataFrame, checks: DataFrame) -> DataFrame:
         F.when(on_change, F.col("opened")).otherwise(0).alias("opened"),
         F.when(on_change, F.col("closed")).otherwise(0).alias("closed"),
     ).filter("open_postings > 0 OR opened > 0 OR closed > 0")
+
+
+def checks_with_version(checks: DataFrame, postings: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Every page check with the posting's version in force at the end of that day.
+
+    Versions are those of ``posting_history``; one without a known time holds
+    from the beginning.  A check before the first version keeps its row without
+    one, a check of a link without any version has no row.  Versions and checks
+    are first reduced to one for each link and day, so a link with very many of
+    them has no more rows than the calendar has days.
+    """
+    shown = ["version", "job_title", "company", "search_country", "job_type"]
+    history = posting_history(postings, delivery)
+    began = F.date_from_unix_date(F.floor(processed_instant("valid_from")["seconds"] / 86_400).cast("int"))
+    versions = greatest_per_key(history.withColumn("day", began), ["job_link", "day"], [], shown).select(
+        "job_link", "day", F.lit(None).cast("string").alias("page_state"), F.struct(*shown).alias("version")
+    )
+    checked = valid_checks(checks).distinct().select(
+        "job_link", "day", F.col("state").alias("page_state"), F.lit(None).cast(versions.schema["version"].dataType).alias("version")
+    )
+    link = Window.partitionBy("job_link")
+    so_far = link.orderBy(F.col("day").asc_nulls_first(), F.col("page_state").asc_nulls_first())
+    found = versions.unionByName(checked).withColumns(
+        {
+            "known": F.count("version").over(link),
+            "in_force": F.last("version", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0)),
+        }
+    )
+    return found.filter("page_state IS NOT NULL AND known > 0").select(
+        "job_link", F.col("day").alias("checked_day"), "page_state", *[F.col(f"in_force.{name}").alias(name) for name in shown]
+    )

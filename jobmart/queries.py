@@ -10,17 +10,21 @@ with all parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobmart.operators.joins import materialize
 from jobmart.plans import (
     deliveries,
     demand,
+    demand_refresh,
+    employers,
     graphs,
     guidance,
     models,
     openings,
     pipeline,
     quality,
+    ranked_search,
     reports,
     similarity,
     sketches,
@@ -651,3 +655,37 @@ def delivery_profile(spark: SparkSession, root: str) -> DataFrame:
     """Nulls, blanks, distinct values and the top value of every postings column."""
     d = Deliveries(spark, root)
     return quality.delivery_profile({"job_postings": d.postings, "posting_updates": d.updates})
+
+
+def checks_with_posting_version(spark: SparkSession, root: str) -> DataFrame:
+    """Every page check with the posting's details as they stood that day."""
+    d = Deliveries(spark, root)
+    return openings.checks_with_version(d.checks, d.postings, d.updates)
+
+
+# Jobs that keep tables of their own between runs.
+
+
+def skill_demand_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Postings per country and skill after the first delivery and after the second."""
+    d = Deliveries(spark, root)
+    store = VersionedTables(spark, scratch_path(spark, "skill-demand"))
+    before = demand_refresh.apply_delivery(store, d.postings, d.skills).withColumnRenamed("postings", "postings_before")
+    after = demand_refresh.apply_delivery(store, d.updates, d.skills)
+    return after.join(before, list(demand_refresh.COUNT_KEY), "left").select(
+        *demand_refresh.COUNT_KEY, F.coalesce("postings_before", F.lit(0)).alias("postings_before"), "postings"
+    )
+
+
+def ranked_summary_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 summaries that match each of three searches best."""
+    d = Deliveries(spark, root)
+    store = VersionedTables(spark, scratch_path(spark, "summary-index"))
+    ranked_search.build_index(d.postings, d.summaries, store)
+    return ranked_search.search(spark, store)
+
+
+def employer_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of employer names at most two characters apart."""
+    d = Deliveries(spark, root)
+    return employers.name_variants(d.postings, d.updates)

@@ -92,12 +92,12 @@ def py_instant(v: str):
         if day and hh < 24 and mi < 60 and ss < 60 and off_m < 60:
             sign = -1 if m.group(7) == "-" else 1
             offset = sign * (int(m.group(8) or 0) * 3600 + off_m * 60)
-            frac = int((m.group(5) or ".")[1:10].ljust(9, "0")) if m.group(5) else 0
+            frac = (m.group(5) or "").lstrip(".").rstrip("0")
             days = (day - dt.date(1970, 1, 1)).days
-            return days * 86_400 * 10**9 + (hh * 3600 + mi * 60 + ss - offset) * 10**9 + frac
+            return days * 86_400 + hh * 3600 + mi * 60 + ss - offset, frac
     if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v):
         try:
-            return (dt.date.fromisoformat(v) - dt.date(1970, 1, 1)).days * 86_400 * 10**9
+            return (dt.date.fromisoformat(v) - dt.date(1970, 1, 1)).days * 86_400, ""
         except ValueError:
             return None
     return None

@@ -85,3 +85,24 @@ def test_current_version_has_the_merged_content(spark, data_root, folder):
 def test_profile_of_an_empty_delivery(spark):
     rows = quality.delivery_profile({"none": _postings(spark, [])}).collect()
     assert len(rows) == 14 and {tuple(r)[2:] for r in rows} == {(0, 0, 0, 0, None, None, 0)}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_checks_show_the_version_of_their_day(spark, data_root, folder):
+    d = Deliveries(spark, f"{data_root}/{folder}")
+    versions = {}
+    for r in deliveries.posting_history(d.postings, d.updates).collect():
+        text = r.valid_from or ""
+        # All known times of these tables are in UTC.
+        known = text[:4].isdigit() and text[4:5] == "-"
+        versions.setdefault(r.job_link, []).append((r.version, dt.date.fromisoformat(text[:10]) if known else dt.date.min, r))
+    want = set()
+    for check in openings.valid_checks(d.checks).distinct().collect():
+        if check.job_link in versions:
+            held = [(n, r) for n, day, r in versions[check.job_link] if day <= check.day]
+            n, r = max(held, key=lambda x: x[0], default=(None, None))
+            details = (r.job_title, r.company, r.search_country, r.job_type) if r else (None,) * 4
+            want.add((check.job_link, check.day, check.state, n, *details))
+    found = openings.checks_with_version(d.checks, d.postings, d.updates).collect()
+    assert len(found) == len(want) and {tuple(r) for r in found} == want
+    assert any(r.version is None for r in found) and any((r.version or 0) > 1 for r in found)
