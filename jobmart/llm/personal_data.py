@@ -2,15 +2,13 @@
 
 Email and IP addresses, payment card and phone numbers are found by pattern.
 Each distinct value is a protected entity.  A word beside it can identify it
-too, such as the name of an address's owner.  How much a word discloses is
-estimated from the corpus as the share of the entity's information that the
-word carries: pointwise mutual information over the entity's own information
-content, 1 if the word occurs only in documents with the entity and 0 if it
-occurs independently of it.  Counts are discounted, as a single meeting may be
-chance.  Few documents say little about a rare entity, so a word beside it also
-counts as disclosing if it mostly stands beside protected entities of any kind,
-as names do.  Words above the thresholds are generalised or removed wherever
-they stand in a text with the entity.
+too, such as the name of an address's owner.  How surely a word discloses one is
+estimated from the corpus: the share of the word's texts in which it stands
+beside an entity, less what chance may have added where texts are few.  A word
+beside many different entities, such as "phone", singles out none of them.
+Neither depends on how large the rest of the corpus is.  Words above the
+thresholds are generalised or removed wherever they stand in a text with the
+entity.
 """
 
 from __future__ import annotations
@@ -51,12 +49,10 @@ class Disclosure:
     """When a word gives away the entity that it stands beside."""
 
     words: int = 4  # looked at on either side of an entity
-    discount: float = 0.75  # taken off the number of texts in which the two meet
-    rare: int = 2  # texts up to which an entity is also judged by all entities
-    label: float = 0.05  # share of the texts with entities above which a word beside them
-    label_texts: int = 20  # (and in more texts than this) is a label, such as "phone"
-    generalise: float = 0.6  # disclosed share from which a word is generalised
-    remove: float = 0.9  # and from which it is removed
+    company: float = 0.5  # least share of an entity's texts in which the word stands beside it
+    crowd: int = 20  # different entities from which a word beside them identifies none
+    generalise: float = 0.5  # sure share of a word's texts from which it is generalised
+    remove: float = 0.8  # and from which it is removed
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -194,31 +190,32 @@ def _term_documents(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInPandas(count, "term string, documents long")
 
 
+def _sure_share(part: Column, whole: Column) -> Column:
+    """The lower end of Wilson's interval, one standard error wide, for the share
+    that ``part`` of ``whole`` is a sample of."""
+    share, spread = part / whole, 1 / whole
+    return (share + spread / 2 - F.sqrt(share * (1 - share) * spread + spread * spread / 4)) / (1 + spread)
+
+
 def _revealing_terms(scanned: DataFrame, near: DataFrame, documents: DataFrame, rule: Disclosure) -> DataFrame:
     """(entity, term, disclosed) of the words that give an entity away."""
     together = stored(near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")), "personal-terms")
     count_texts = lambda key: near.select(key, "id", "version").distinct().groupBy(key).agg(F.count(F.lit(1)).alias(f"with_{key}"))
-    beside_any = count_texts("term").withColumnRenamed("with_term", "beside_any")
+    entities = together.groupBy("term").agg(F.count(F.lit(1)).alias("entities")).filter(F.col("entities") < rule.crowd)
+    beside = count_texts("term").withColumnRenamed("with_term", "beside")
     with_term = _term_documents(documents).groupBy("term").agg(F.sum("documents").alias("with_term"))
-    sizes = scanned.agg(F.count(F.lit(1)), F.count_if(F.size("spans") > 0)).first()
-    n, with_any = float(max(sizes[0], 2)), float(max(sizes[1], 1))
-
-    def share(meetings: Column, texts: Column) -> Column:
-        """Of the information in something that ``texts`` texts have, what a word
-        carries that meets it in ``meetings`` of them."""
-        unexplained = F.log(F.greatest(F.col("with_term") / (meetings - rule.discount), F.lit(1.0)))
-        information = F.log(F.lit(n) / texts)
-        return F.when(information > 0, 1 - unexplained / information).otherwise(0.0)
-
-    is_label = F.col("beside_any") > max(rule.label * with_any, rule.label_texts)
-    by_all = F.when((F.col("with_entity") <= rule.rare) & ~is_label, share(F.col("beside_any"), F.lit(with_any)))
-    # a word joined to a number is a word of its own only once the number is taken out
-    known = F.greatest(F.coalesce("with_term", F.lit(0)), F.col("beside_any"))
+    # A word joined to a number is a word of its own only once the number is taken out.
+    known = F.greatest(F.coalesce("with_term", F.lit(0)), F.col("beside"))
+    terms = (
+        entities.join(beside, "term").join(with_term, "term", "left").select("term", _sure_share(F.col("beside"), known).alias("disclosed"))
+    )
+    # What any text discloses, a word must exceed.
+    anyway = scanned.agg(F.avg((F.size("spans") > 0).cast("int"))).first()[0] or 0.0
     return (
         together.join(count_texts("entity"), "entity")
-        .join(beside_any.join(with_term, "term", "left").withColumn("with_term", known), "term")
-        .select("entity", "term", F.greatest(share(F.col("both"), F.col("with_entity")), by_all).alias("disclosed"))
-        .filter(F.col("disclosed") >= rule.generalise)
+        .filter(F.col("both") >= rule.company * F.col("with_entity"))
+        .join(terms.filter((F.col("disclosed") >= rule.generalise) & (F.col("disclosed") > anyway)), "term")
+        .select("entity", "term", "disclosed")
     )
 
 

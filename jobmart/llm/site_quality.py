@@ -81,6 +81,7 @@ def classify_quality(
     features of an empty text; a null host or section is a site of its own.
     With no labels or labels of one class there is nothing to learn from, and
     Spark's regression decides by their majority; no labels at all is an error.
+    An empty table has an empty result.
     """
     sites = [f"_level{i}" for i in range(len(levels))]
     rows = documents.select(
@@ -89,6 +90,10 @@ def classify_quality(
         _text_features(F.col(text_col)).alias("_f"),
     ).select(id_col, *sites, "_f.*")
     features = stored(rows, "quality-features")
+    named = [F.get(F.from_json(s, "array<string>"), F.lit(0)).alias(c) for s, c in zip(sites, levels)]
+    if features.isEmpty():
+        numbers = [F.lit(0.0).alias(name) for name in ("evidence", "prior", "quality")]
+        return features.select(id_col, *named, *numbers, F.lit(True).alias("kept"))
     model = fit_quality_model(features, labels, id_col)
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="_features").transform(features)
     model.setFeaturesCol("_features").setProbabilityCol("_p")
@@ -109,5 +114,4 @@ def classify_quality(
         result = result.join(sums, site).withColumn("prior", others).drop("_n", "_sum")
     shifted = _logit(F.col("evidence")) + _logit(F.col("prior")) - _logit(F.lit(float(corpus_mean)))
     quality = 1 / (1 + F.exp(-shifted))
-    named = [F.get(F.from_json(s, "array<string>"), F.lit(0)).alias(c) for s, c in zip(sites, levels)]
     return result.select(id_col, *named, "evidence", "prior", quality.alias("quality"), (quality >= threshold).alias("kept"))

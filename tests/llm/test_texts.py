@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from jobmart.llm import host_rules, personal_data, site_quality
+from jobmart.llm import host_rules, personal_data, site_quality, storage
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -95,6 +95,20 @@ def test_names_are_masked_in_the_whole_text(spark):
     assert [masked[i] for i in range(4)] == [f"{far}by [NAME] at [EMAIL] {far}and [NAME]'s item, [NAME]."] * 4
 
 
+@pytest.mark.parametrize("n_others", [1_000, 100_000])
+def test_rare_ordinary_words_stay_in_a_corpus_of_any_size(spark, n_others):
+    # made-up people named beside an address only, and ordinary words that stand beside one by chance
+    rows = [(f"from Zeb{i}o at z{i}@example.com with granite{i} text", True) for i in range(40) for _ in range(1 + i % 3)]
+    rows += [(f"text with granite{i} and item", False) for i in range(40) for _ in range(6)]
+    planted = spark.createDataFrame(rows, "text string, named boolean")
+    others = spark.range(n_others).select(F.concat(F.lit("many words from at with text and item "), "id").alias("text"), F.lit(False).alias("named"))
+    docs = planted.unionByName(others).withColumn("doc_id", F.xxhash64("text", F.monotonically_increasing_id()))
+    docs = storage.stored(docs, "planted")
+    masked = personal_data.sanitise(docs, personal_data.find_personal_data(docs)).filter("named").collect()
+    assert len(masked) == sum(named for _, named in rows)
+    assert all("Zeb" not in r.text and "granite" in r.text and "with" in r.text for r in masked)
+
+
 def test_overlapping_spans_are_masked_as_a_whole(spark):
     # a made-up number that runs into a made-up address
     docs = spark.createDataFrame([(1, "Tel +49 30 1234567 007bond@x.com now")], "doc_id long, text string")
