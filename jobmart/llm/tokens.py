@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -75,6 +76,11 @@ class TextEncoder:
                 return np.frombuffer(self._encode(first) + b"".join(parts), "<u4")
         return np.frombuffer(self._encode(text), "<u4")
 
+    def plain_ids(self, text: str) -> bytes:
+        """The ids of a text without special tokens, as bytes."""
+        ids = self._encoding.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def pieces(self) -> list[bytes]:
         """The bytes that each id stands for, special tokens included."""
         return [self._encoding.decode_single_token_bytes(i) for i in range(self._encoding.n_vocab)]

@@ -1,19 +1,19 @@
 """BPE encoding by a table of distinct words, and decoding by a table of pieces.
 
-A text is split where its tokens are the same whatever stands around: at a
-single space between two characters that are no white space.  The words so
-found are counted over all texts, and each distinct one in the table is encoded
-once.  A text's ids are then its words' ids, looked up in the table and joined
-in the order of their positions.
+Texts are split at spaces, where the vocabulary always starts a new token with
+the space in it.  The words are counted over all texts, and each distinct one
+in the table is encoded once.  A text's ids are then its words' ids, looked up
+in the table and joined in the order of their positions.  Only where there is
+more white space than one space, words are encoded with what stands beside them.
 
 Every task gets the table, so it has at most ``table_words`` words of at most
 ``WORD_CHARS`` characters, the most frequent ones, whatever the size of the
-corpus.  Each batch of texts encodes its other words, rare or very long, once.
+corpus.  Each ``TEXTS_AT_ONCE`` texts encode their other words, rare or very long, once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,31 +21,39 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.text import WHITESPACE_CLASS
 from jobmart.llm.storage import stored
 from jobmart.llm.tokens import TextEncoder, encoder
 
 TABLE_WORDS = 500_000
 WORD_CHARS = 48
-_OTHER = WHITESPACE_CLASS.replace("[", "[^", 1)
+ENCODING_TASKS = 32
+# Texts whose words are held as Python strings at a time.
+TEXTS_AT_ONCE = 2000
 
 
 def split_words(text: Column) -> Column:
-    """A text in words that begin with the space before them.  They are encoded
-    alike on their own and in the text; joined, they are the text."""
-    return F.split(F.coalesce(text, F.lit("")), f"(?<={_OTHER})(?= {_OTHER})")
+    """A text's parts between its spaces, empty ones included."""
+    return F.split(F.coalesce(text, F.lit("")), " ")
+
+
+def _encode_word(word: str, vocabulary: TextEncoder) -> bytes | None:
+    """The ids of a word with the space before it; None if white space at its
+    ends, or the lack of a word, could join up with what stands beside it."""
+    if not word or word[0].isspace() or word[-1].isspace():
+        return None
+    return vocabulary.plain_ids(" " + word) if "<|" not in word else vocabulary.ids(" " + word).tobytes()
 
 
 class _WordIds(dict):
     """The ids of words; one that isn't there is encoded when first asked for."""
 
-    def __init__(self, table: pa.Table, encode: TextEncoder):
+    def __init__(self, table: pa.Table, vocabulary: TextEncoder):
         super().__init__(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
-        self._encode = encode
+        self._vocabulary = vocabulary
         self._added: list[str] = []
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self._encode.ids(word).tobytes()
+    def __missing__(self, word: str) -> bytes | None:
+        ids = self[word] = _encode_word(word, self._vocabulary)
         self._added.append(word)
         return ids
 
@@ -54,6 +62,25 @@ class _WordIds(dict):
             del self[word]
         self._added.clear()
 
+    def of_text(self, words: Sequence[str]) -> bytes:
+        """The ids of a whole text, given split at its spaces."""
+        first, *rest = words
+        ids = [self[word] for word in rest]
+        if None not in ids and not first[-1:].isspace() and (first or not rest):
+            return b"".join([self._vocabulary.ids(first).tobytes(), *ids])
+        runs = [[first]]
+        for word in rest:
+            before = runs[-1][-1]
+            if before and not before[-1].isspace() and word and not word[0].isspace():
+                runs.append(["", word])
+            else:
+                runs[-1].append(word)
+        return b"".join([self._run_ids(run) for run in runs])
+
+    def _run_ids(self, run: list[str]) -> bytes:
+        known = self[run[1]] if len(run) == 2 and not run[0] else None
+        return known or self._vocabulary.ids(" ".join(run)).tobytes()
+
 
 def build_word_table(words: DataFrame, vocabulary: str, table_words: int = TABLE_WORDS) -> DataFrame:
     """(word, ids) of the most frequent ones among all rows of ``word``."""
@@ -64,12 +91,12 @@ def build_word_table(words: DataFrame, vocabulary: str, table_words: int = TABLE
         .orderBy(F.desc("count"), "word")
         .limit(table_words)
         .select("word")
+        .repartition(ENCODING_TASKS, "word")
     )
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of = encoder(vocabulary).ids
         for batch in batches:
-            yield pd.DataFrame({"word": batch["word"], "ids": [ids_of(word).tobytes() for word in batch["word"]]})
+            yield batch.assign(ids=[_encode_word(word, encoder(vocabulary)) for word in batch["word"]])
 
     return stored(stored(frequent, "frequent-words").mapInPandas(encode, "word string, ids binary"), "word-table")
 
@@ -94,9 +121,11 @@ def encode_texts(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = _WordIds(shared.value, encoder(vocabulary))
         for batch in batches:
-            ids = [b"".join([ids_of[word] for word in words.as_py()]) for words in batch.column("words")]
-            ids_of.forget_added()
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.binary())], ["id", "ids"])
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                ids = [ids_of.of_text(words) for words in part.column("words").to_pandas()]
+                ids_of.forget_added()
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.binary())], ["id", "ids"])
 
     kind = documents.schema[id_col].dataType.simpleString()
     return texts.mapInArrow(encode, f"id {kind}, ids binary").withColumnRenamed("id", id_col)

@@ -44,10 +44,10 @@ def test_whole_tables(any_documents, tokenizer):
 
 
 def test_table_has_each_frequent_word_once(spark):
-    words = spark.createDataFrame([(w,) for w in [" the"] * 5 + [" of"] * 3 + [" rare", " " + "x" * 99, " " + "x" * 99]], "word string")
+    words = spark.createDataFrame([(w,) for w in ["the"] * 5 + ["of"] * 3 + ["rare", "x" * 99, "x" * 99]], "word string")
     table = word_table.build_word_table(words, vocabulary_path()).collect()
-    assert sorted(r.word for r in table) == [" of", " the"]
-    assert [r.word for r in word_table.build_word_table(words, vocabulary_path(), 1).collect()] == [" the"]
+    assert sorted(r.word for r in table) == ["of", "the"]
+    assert [r.word for r in word_table.build_word_table(words, vocabulary_path(), 1).collect()] == ["the"]
 
 
 def test_bytes_that_are_no_text_and_missing_ids(spark, tokenizer):
