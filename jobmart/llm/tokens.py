@@ -76,11 +76,15 @@ class TextEncoder:
                 return np.frombuffer(self._encode(first) + b"".join(parts), "<u4")
         return np.frombuffer(self._encode(text), "<u4")
 
-    def plain_ids(self, text: str) -> bytes:
-        """The ids of a text without special tokens, as bytes."""
-        ids = self._encoding.encode_ordinary(text)
+    def text_ids(self, text: str) -> bytes:
+        """The ids of a text as bytes, without remembering its words."""
+        encode = self._encoding.encode_ordinary if "<|" not in text else self._encode_special
+        ids = encode(text)
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _encode_special(self, text: str) -> list[int]:
+        return self._encoding.encode(text, allowed_special="all", disallowed_special=())
+
     def pieces(self) -> list[bytes]:
         """The bytes that each id stands for, special tokens included."""
         return [self._encoding.decode_single_token_bytes(i) for i in range(self._encoding.n_vocab)]

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from jobmart.llm.storage import stored
 from jobmart.llm.tokens import TextEncoder, encoder
 
-TABLE_WORDS = 500_000
+TABLE_WORDS = 250_000
 WORD_CHARS = 48
 ENCODING_TASKS = 32
 # Texts whose words are held as Python strings at a time.
-TEXTS_AT_ONCE = 2000
+TEXTS_AT_ONCE = 500
 
 
 def split_words(text: Column) -> Column:
@@ -41,7 +41,7 @@ def _encode_word(word: str, vocabulary: TextEncoder) -> bytes | None:
     ends, or the lack of a word, could join up with what stands beside it."""
     if not word or word[0].isspace() or word[-1].isspace():
         return None
-    return vocabulary.plain_ids(" " + word) if "<|" not in word else vocabulary.ids(" " + word).tobytes()
+    return vocabulary.text_ids(" " + word)
 
 
 class _WordIds(dict):
@@ -67,7 +67,7 @@ class _WordIds(dict):
         first, *rest = words
         ids = [self[word] for word in rest]
         if None not in ids and not first[-1:].isspace() and (first or not rest):
-            return b"".join([self._vocabulary.ids(first).tobytes(), *ids])
+            return b"".join([self._vocabulary.text_ids(first), *ids])
         runs = [[first]]
         for word in rest:
             before = runs[-1][-1]
@@ -79,7 +79,7 @@ class _WordIds(dict):
 
     def _run_ids(self, run: list[str]) -> bytes:
         known = self[run[1]] if len(run) == 2 and not run[0] else None
-        return known or self._vocabulary.ids(" ".join(run)).tobytes()
+        return known or self._vocabulary.text_ids(" ".join(run))
 
 
 def build_word_table(words: DataFrame, vocabulary: str, table_words: int = TABLE_WORDS) -> DataFrame:
@@ -136,15 +136,17 @@ def decode_ids(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id") -> D
     and read as UTF-8, special tokens included.  Bytes that aren't UTF-8 become
     U+FFFD, null ids an empty text."""
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = encoder(vocabulary).pieces()
         for batch in batches:
-            texts = []
-            for ids in batch["ids"]:
-                numbers = np.frombuffer(ids or b"", "<u4").tolist()
-                texts.append(b"".join([pieces[i] for i in numbers]).decode("utf-8", "replace"))
-            yield batch.assign(text=texts)
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                texts = []
+                for ids in part.column("ids"):
+                    numbers = np.frombuffer(ids.as_py() or b"", "<u4").tolist()
+                    texts.append(b"".join([pieces[i] for i in numbers]).decode("utf-8", "replace"))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
 
     kind = encoded.schema[id_col].dataType.simpleString()
     rows = encoded.select(F.col(id_col).alias("id"), "ids")
-    return rows.mapInPandas(decode, f"id {kind}, ids binary, text string").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(decode, f"id {kind}, ids binary, text string").withColumnRenamed("id", id_col)
