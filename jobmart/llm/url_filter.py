@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.llm.words import bound
+
 NGRAM_SIZES = (3, 4, 5)
 HASH_BUCKETS = 1 << 16
 
@@ -46,19 +48,21 @@ def url_path(url: Column) -> Column:
 
 def _ngrams(text: Column, prefix: str) -> Column:
     """Character n-grams of a text with its ends marked; ``prefix`` keeps the
-    n-grams of hosts and paths apart."""
+    n-grams of hosts and paths apart.  One regular-expression scan for each
+    size finds them, so the work grows with the length of the text alone."""
     marked = F.concat(F.lit("^"), text, F.lit("$"))
 
     def of_size(n: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(marked) - (n - 1), F.lit(1)))
-        return F.transform(starts, lambda i: F.concat(F.lit(prefix), F.substring(marked, i, F.lit(n))))
+        found = F.regexp_extract_all(marked, F.lit(rf"(?s)(?=(.{{{n}}}))."), F.lit(1))
+        return F.when(F.length(marked) < n, F.array(marked)).otherwise(found)
 
-    return F.concat(*[of_size(n) for n in NGRAM_SIZES])
+    return F.transform(F.concat(*[of_size(n) for n in NGRAM_SIZES]), lambda gram: F.concat(F.lit(prefix), gram))
 
 
 def _with_grams(urls: DataFrame, url_col: str) -> DataFrame:
-    host, path = url_host(F.col(url_col)), url_path(F.col(url_col))
-    return urls.withColumns({"_grams": F.concat(_ngrams(host, "h:"), _ngrams(path, "p:"))})
+    parts = F.struct(url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
+    grams = bound(parts, lambda url: F.concat(_ngrams(url["host"], "h:"), _ngrams(url["path"], "p:")))
+    return urls.withColumn("_grams", grams)
 
 
 def fit_url_model(labelled: DataFrame, url_col: str = "url", label_col: str = "blocked") -> PipelineModel:
