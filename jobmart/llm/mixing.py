@@ -1,16 +1,16 @@
 """Mixing sources to target weights by weighted fair queueing.
 
-Each source's documents wait in a shuffled queue.  A document's virtual finish
-time is its source's words up to its end, divided by the source's target, so
-all sources reach their targets at time 1.  The document that a source is at
-by then is cut to the words that still fit, so long documents don't make a
-source miss its target.  The documents of all queues are sorted by finish time
-and taken until the total budget is spent.  A source whose target exceeds its
-size queues its documents again after the first pass.
+Each source's documents wait in a shuffled queue, as often as they may be
+repeated, and are served in pieces of a few words.  A piece's virtual finish
+time is its source's words up to its end, divided by the source's weight.  The
+pieces of all queues are sorted by finish time and taken until the total budget
+is spent.  A source whose queue runs out leaves its share to the others by
+weight.  Pieces keep a long document from taking its source past its target.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,21 +19,26 @@ from pyspark.sql import functions as F
 from jobmart.llm.storage import stored
 from jobmart.operators.ranking import running_total
 
+PIECE_WORDS = 64
+
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_repeats: int) -> DataFrame:
-    """Add ``target`` and ``before`` to (source, source_size), one row for each source.
+    """Add ``place``, ``weight``, ``target`` and ``before`` to (source, source_size),
+    one row for each source.
 
-    Sources in code-point order, null last, take the weights in turn.  They
-    share ``share`` times all sizes by weight; a target stops at
+    Sources in code-point order (``place``), null last, take the weights in
+    turn.  They share ``share`` times all sizes by weight; a target stops at
     ``max_repeats`` times its source's size and the excess goes to the others
     by weight.  ``before`` is the size of all sources ahead in that order.
     """
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
-    turn = F.pmod(F.row_number().over(by_name) - 1, F.lit(len(weights)))
+    place = F.row_number().over(by_name)
+    turn = F.pmod(place - 1, F.lit(len(weights)))
     everything = Window.partitionBy()
     weighed = sizes.select(
         "source",
         "source_size",
+        place.alias("place"),
         F.get(F.array(*[F.lit(float(w)) for w in weights]), turn).alias("weight"),
         (F.sum("source_size").over(by_name.rowsBetween(Window.unboundedPreceding, 0)) - F.col("source_size")).alias("before"),
         (F.sum("source_size").over(everything) * share).alias("budget"),
@@ -46,7 +51,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
     open_weight = F.sum("weight").over(by_level.rowsBetween(0, Window.unboundedFollowing))
     levelled = weighed.withColumn("level", (F.col("budget") - filled) / open_weight)
     target = F.least(F.col("limit"), F.col("weight") * F.max("level").over(everything))
-    return levelled.select("source", "source_size", target.alias("target"), "before")
+    return levelled.select("source", "source_size", "place", "weight", target.alias("target"), "before")
 
 
 def mix_sources(
@@ -58,15 +63,17 @@ def mix_sources(
     seed: int = 0,
     id_col: str = "doc_id",
     source_col: str = "source",
+    piece: int = PIECE_WORDS,
 ) -> DataFrame:
     """(id, source, size, source_size, target, copies) for every document.
 
     ``copies`` holds the words that the mix takes of each copy of the document:
-    its size, or less for the copy in which its source reaches the target.
-    There are at most ``max_repeats`` copies, none for a document left out.
+    its size, or less for the copy that its source is at when the budget is
+    spent.  There are at most ``max_repeats`` copies, none for a document left
+    out.  A source misses its target by less than two times ``piece`` words.
     The shuffle depends on ids and ``seed`` alone: reruns agree.  A null source
     is a source of its own.  Documents of size 0 are not taken.  Repeated rows
-    queue like different documents.
+    queue like different documents.  An empty table has an empty result.
     """
     rows = stored(
         documents.select(
@@ -82,30 +89,42 @@ def mix_sources(
     queue = [F.col("source").asc_nulls_last(), F.xxhash64(F.lit(seed), F.col(id_col)), F.col(id_col), F.col("size")]
     queued = running_total(rows, queue, F.col("size"), "_total")
     own = targets.withColumnRenamed("source", "_source")
-    timed = queued.join(own, queued["source"].eqNullSafe(own["_source"])).withColumn(
-        "_ahead", F.col("_total") - F.col("before")
+    queued = stored(
+        queued.join(own, queued["source"].eqNullSafe(own["_source"])).select(
+            id_col, "source", "size", "source_size", "target", "place", "weight",
+            (F.col("_total") - F.col("before") - F.col("size")).alias("ahead"),
+        ),
+        "mix-queues",
     )
 
-    def served(copy: Column) -> Column:
-        before = F.col("_ahead") - F.col("size") + copy * F.col("source_size")
-        n_words = F.least(F.col("size"), F.floor(F.col("target") - before))
-        return F.struct(((before + n_words) / F.col("target")).alias("time"), n_words.alias("words"))
-
-    copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), served), lambda c: c["words"] > 0)
-    timed = stored(
-        timed.select(
-            id_col, "source", "size", "source_size", "target",
-            F.when((F.col("size") > 0) & (F.col("target") > 0), copies)
-            .otherwise(F.array().cast("array<struct<time:double,words:bigint>>"))
-            .alias("copies"),
-        ),
-        "mix-times",
+    served = _served_words(queued, targets, share, max_repeats, piece)
+    words_served = F.coalesce(F.col("served"), F.lit(0))
+    taken = F.transform(
+        F.sequence(F.lit(0), F.lit(max_repeats - 1)),
+        lambda copy: F.least(F.col("size"), words_served - F.col("ahead") - copy * F.col("source_size")),
     )
+    return queued.join(served, "place", "left").select(
+        id_col, "source", "size", "source_size", "target",
+        F.coalesce(F.filter(taken, lambda n_words: n_words > 0), F.array().cast("array<bigint>")).alias("copies"),
+    )
+
 
-    queue = timed.select(F.xxhash64(F.lit(seed), F.col(id_col)).alias("tie"), F.explode("copies").alias("copy")).select("tie", "copy.*")
-    totals = running_total(queue, [F.col("time"), F.col("tie"), F.col("words")], F.col("words"), "total")
-    budget = targets.agg(F.sum("target")).first()[0] or 0.0
-    last = totals.filter(F.col("total") <= F.lit(budget + 0.5)).agg(F.max("time")).first()[0]
-    in_budget = F.filter("copies", lambda c: c["time"] <= F.lit(last if last is not None else -1.0))
-    taken = F.transform(in_budget, lambda c: c["words"])
-    return timed.select(id_col, "source", "size", "source_size", "target", taken.alias("copies"))
+def _served_words(queued: DataFrame, targets: DataFrame, share: float, max_repeats: int, piece: int) -> DataFrame:
+    """(place, served): the words that each source has had of its queue when
+    the pieces of all queues, by finish time, have spent the budget."""
+    copy = F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1)))
+    copies = queued.filter("size > 0").select("place", "weight", "size", "source_size", "ahead", copy.alias("copy"))
+    pieces = copies.select(
+        "place", "weight", "size",
+        (F.col("ahead") + F.col("copy") * F.col("source_size")).alias("ahead"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(piece).cast("long"))).alias("start"),
+    ).withColumn("words", F.least(F.lit(piece), F.col("size") - F.col("start")))
+    timed = pieces.select(
+        "place", "words", ((F.col("ahead") + F.col("start") + F.col("words")) / F.col("weight")).alias("time")
+    )
+    everything = targets.agg(F.sum("source_size")).first()[0] or 0
+    budget = math.floor(min(share, max_repeats) * everything)
+    totals = running_total(timed, [F.col("time"), F.col("place")], F.col("words"), "total")
+    over = F.greatest(F.col("total") - budget, F.lit(0))
+    in_budget = totals.filter(F.col("total") - F.col("words") < budget)
+    return in_budget.groupBy("place").agg(F.sum(F.col("words") - over).alias("served"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections import defaultdict
 
@@ -121,11 +122,47 @@ def test_mix_meets_its_targets(any_documents):
     for r in rows:
         assert r.source_size == sizes[r.source] and r.target == pytest.approx(targets[r.source])
     for source, target in targets.items():
-        assert abs(taken[source] - target) <= 1
+        assert abs(taken[source] - target) <= 128
+    assert sum(taken.values()) == math.floor(1.5 * sum(sizes.values()))
     again = mix_sources(any_documents.repartition(5), F.size(words(F.col("text")))).collect()
     assert sorted((r.doc_id, r.copies) for r in again) == sorted((r.doc_id, r.copies) for r in rows)
 
 
+def test_mix_takes_what_a_plain_queueing_loop_takes(any_documents):
+    rows = (
+        mix_sources(any_documents, F.size(words(F.col("text"))), seed=3, piece=10)
+        .withColumn("place", F.xxhash64(F.lit(3), "doc_id"))
+        .collect()
+    )
+    queues = defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r.place, r.doc_id)):
+        queues[r.source].append(r)
+    order = sorted(queues, key=lambda s: (s is None, (s or "").encode()))
+    waiting, done, taken = [], defaultdict(int), defaultdict(int)
+
+    def pieces(source):
+        for copy in range(2):
+            for r in queues[source]:
+                for start in range(0, r.size, 10):
+                    yield r.doc_id, copy, min(10, r.size - start)
+
+    def serve(i, queue):
+        doc, copy, n = next(queue, (None, None, 0))
+        if n:
+            done[i] += n
+            heapq.heappush(waiting, (done[i] / (5, 2, 1)[i % 3], i, doc, copy, n, queue))
+
+    for i, source in enumerate(order):
+        serve(i, pieces(source))
+    left = math.floor(1.5 * sum(r.size for r in rows))
+    while left > 0:
+        _, i, doc, copy, n, queue = heapq.heappop(waiting)
+        taken[doc, copy] += min(n, left)
+        left -= n
+        serve(i, queue)
+    assert {(r.doc_id, copy): n for r in rows for copy, n in enumerate(r.copies)} == taken
+
+
 def test_first_words_keep_their_white_space(spark):
     rows = spark.createDataFrame([(" a\n\tbc  d \n", n) for n in range(1, 5)], "text string, n long")
     got = [r[0] for r in rows.select(first_words(F.col("text"), F.col("n"))).collect()]
