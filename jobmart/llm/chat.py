@@ -8,11 +8,13 @@ the assistants' texts, the ones a model is trained on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobmart.llm.words import bound
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
-MESSAGES = "array<struct<turn:bigint,role:string,text:string>>"
+BLOCK_CHARS = 1024  # of a formatted text, when parts of it are read
 
 
 def escape_controls(text: Column) -> Column:
@@ -35,33 +37,6 @@ def _unescape_role(role: Column) -> Column:
     return F.replace(F.replace(unescape_controls(role), F.lit("\\n"), F.lit("\n")), F.lit("\\s"), F.lit("\\"))
 
 
-def _message(turn: Column, role: Column, text: Column) -> Column:
-    return F.array(F.struct(turn.alias("turn"), role.alias("role"), text.alias("text"))).cast(MESSAGES)
-
-
-def _fold(messages: Column, event: Column) -> Column:
-    """The messages after one more event."""
-    turn, role, text = event["turn"], event["role"], event["text"]
-    opened = F.concat(messages, _message(turn, role, text))
-    last = F.element_at(messages, -1)
-    extended = F.concat(
-        F.slice(messages, 1, F.size(messages) - 1), _message(last["turn"], last["role"], F.concat(last["text"], text))
-    )
-    edited = F.transform(
-        messages,
-        lambda m: F.struct(
-            m["turn"].alias("turn"), m["role"].alias("role"), F.when(m["turn"] == turn, text).otherwise(m["text"]).alias("text")
-        ),
-    ).cast(MESSAGES)
-    restarted = F.concat(F.filter(messages, lambda m: m["turn"] < turn), _message(turn, role, text))
-    return (
-        F.when((event["kind"] == "delta") & (F.size(messages) > 0), extended)
-        .when(event["kind"] == "edit", edited)
-        .when(event["kind"] == "regenerate", restarted)
-        .otherwise(opened)
-    )
-
-
 def rebuild_conversations(events: DataFrame) -> DataFrame:
     """(conv_id, messages) from events (conv_id, seq, turn, kind, role, text).
 
@@ -71,53 +46,70 @@ def rebuild_conversations(events: DataFrame) -> DataFrame:
     it and all later ones are withdrawn).  Events are taken by ``seq``; equal
     numbers by turn, role and text, nulls first, so any order of the rows
     gives the same result.  Null roles and texts count as empty.  Repeated
-    rows are events of their own.  A conversation becomes one row, so it
-    has to fit into a task; no other group is gathered.
+    rows are events of their own, null ids one conversation, and an empty
+    table gives an empty result.  A conversation becomes one row in the end, so
+    its messages have to fit into a task; the events before that need not.
     """
-    event = F.struct(
+    log = events.select(
+        "conv_id",
         F.col("seq").cast("long").alias("seq"),
         F.col("turn").cast("long").alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce("kind", F.lit("message")).alias("kind"),
     )
-    logs = events.groupBy("conv_id").agg(F.sort_array(F.collect_list(event)).alias("events"))
-    return logs.select("conv_id", F.aggregate("events", F.array().cast(MESSAGES), _fold).alias("messages"))
+    in_order = Window.partitionBy("conv_id").orderBy("seq", "turn", "role", "text", "kind")
+    backwards = Window.partitionBy("conv_id").orderBy(F.col("n").desc())
+    edit, opens = F.col("kind") == "edit", ~F.col("kind").isin("edit", "delta")
+    # A regeneration withdraws the earlier messages of its turn and later ones; without a turn, all of them.
+    regenerated = F.when(F.col("kind") == "regenerate", F.coalesce("turn", F.lit(-(1 << 63))))
+    numbered = (
+        log.withColumn("n", F.row_number().over(in_order))
+        .withColumn("message", F.count_if(opens).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("withdrawn_from", F.min(regenerated).over(backwards.rowsBetween(Window.unboundedPreceding, -1)))
+    )
+    # An event that opens a message and the deltas after it are one message; each edit stays by itself.
+    folded = numbered.groupBy("conv_id", "message", F.when(edit, F.col("n")).alias("edit")).agg(
+        F.min(F.struct("n", "turn", "role", "withdrawn_from")).alias("first"),
+        F.sort_array(F.collect_list(F.struct("n", "text"))).alias("texts"),
+    )
+    events_of_turn = Window.partitionBy("conv_id", "first.turn")
+    last_edit = F.max(F.when(F.col("edit").isNotNull(), F.struct("edit", F.get("texts", F.lit(0))["text"].alias("text"))))
+    edited = folded.select("*", "first.*").withColumn("last", last_edit.over(events_of_turn))
+    applies = F.col("turn").isNotNull() & (F.coalesce(F.col("last.edit"), F.lit(0)) > F.col("n"))
+    later = F.filter("texts", lambda t: ~applies | (t["n"] > F.col("last.edit")))
+    text = F.concat(F.when(applies, F.col("last.text")).otherwise(""), F.array_join(F.transform(later, lambda t: t["text"]), ""))
+    stays = F.col("withdrawn_from").isNull() | F.coalesce(F.col("turn") < F.col("withdrawn_from"), F.lit(False))
+    final = F.when(F.col("edit").isNull() & stays, F.struct("n", "turn", "role", text.alias("text")))
+    messages = edited.groupBy("conv_id").agg(F.sort_array(F.collect_list(final)).alias("messages"))
+    return messages.select("conv_id", F.transform("messages", lambda m: m.dropFields("n")).alias("messages"))
 
 
 def format_conversations(conversations: DataFrame) -> DataFrame:
     """(conv_id, formatted, loss_spans) from (conv_id, messages).
 
     ``loss_spans`` are the (start, length) of the assistants' escaped texts in
-    ``formatted``, in code points from 0, without the marks around them.
+    ``formatted``, in code points from 0, without the marks around them.  Rows
+    with the same id are one conversation; one without messages is empty.
     """
-    head = lambda m: F.concat(F.lit(TURN_START), _escape_role(m["role"]), F.lit("\n"))
-    tail = TURN_END + "\n"
-    parts = F.transform(
-        "messages",
-        lambda m: F.struct(
-            head(m).alias("head"), escape_controls(m["text"]).alias("text"), (m["role"] == "assistant").alias("learned")
-        ),
+    turns = conversations.select("conv_id", F.posexplode_outer("messages").alias("place", "message")).select(
+        "conv_id",
+        "place",
+        F.concat(F.lit(TURN_START), _escape_role(F.col("message.role")), F.lit("\n")).alias("head"),
+        escape_controls(F.col("message.text")).alias("text"),
+        (F.col("message.role") == "assistant").alias("learned"),
     )
-    spans = F.aggregate(
-        "parts",
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans")),
-        lambda done, p: F.struct(
-            (done["at"] + F.length(p["head"]) + F.length(p["text"]) + len(tail)).alias("at"),
-            F.when(
-                p["learned"],
-                F.concat(
-                    done["spans"],
-                    F.array(F.struct((done["at"] + F.length(p["head"])).alias("start"), F.length(p["text"]).alias("length"))),
-                ),
-            )
-            .otherwise(done["spans"])
-            .alias("spans"),
-        ),
+    rendered = F.concat("head", "text", F.lit(TURN_END + "\n"))
+    until_now = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    start = F.sum(F.length("rendered")).over(until_now) - F.length("text") - len(TURN_END) - 1
+    placed = turns.withColumn("rendered", rendered).withColumn("start", start.cast("int"))
+    span = F.when(F.col("learned"), F.struct("start", F.length("text").alias("length")))
+    parts = placed.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "rendered")))).alias("parts"),
+        F.sort_array(F.collect_list(span)).alias("loss_spans"),
     )
-    formatted = F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["text"], F.lit(tail))), "")
-    return conversations.select("conv_id", parts.alias("parts")).select(
-        "conv_id", formatted.alias("formatted"), spans["spans"].alias("loss_spans")
+    return parts.select(
+        "conv_id", F.array_join(F.transform("parts", lambda p: p["rendered"]), "").alias("formatted"), "loss_spans"
     )
 
 
@@ -140,10 +132,19 @@ def read_turns(formatted: Column) -> Column:
 
 
 def read_learned_texts(formatted: Column, loss_spans: Column) -> Column:
-    """The unescaped texts under the loss mask."""
-    return F.transform(
-        loss_spans, lambda span: unescape_controls(F.substring(formatted, span["start"] + 1, span["length"]))
-    )
+    """The unescaped texts under the loss mask.  Each is read from the blocks
+    that it touches, so the length of the conversation before it costs nothing."""
+
+    def read(blocks: Column) -> Column:
+        def text(span: Column) -> Column:
+            first = F.floor(span["start"] / BLOCK_CHARS).cast("int")
+            last = F.floor((span["start"] + span["length"]) / BLOCK_CHARS).cast("int")
+            touched = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return unescape_controls(F.substring(touched, span["start"] - first * BLOCK_CHARS + 1, span["length"]))
+
+        return F.transform(loss_spans, text)
+
+    return bound(F.regexp_extract_all(formatted, F.lit(rf"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0)), read)
 
 
 def format_and_read_back(messages: DataFrame) -> DataFrame:
