@@ -97,7 +97,8 @@ def mix_sources(
         "mix-queues",
     )
 
-    served = _served_words(queued, targets, share, max_repeats, piece)
+    # Stored, the sums have a shuffle of their own or none, so that Spark can split a source with many documents.
+    served = stored(_served_words(queued, targets, share, max_repeats, piece), "mix-served")
     words_served = F.coalesce(F.col("served"), F.lit(0))
     taken = F.transform(
         F.sequence(F.lit(0), F.lit(max_repeats - 1)),
