@@ -6,8 +6,9 @@ is added to one cell in each of three tables, and a cell holds the number of
 its digests, their exclusive or, and that of their check values.  Subtracting
 two versions cell by cell cancels what they share.  A cell with one digest
 left reveals it; taking the digest out of its other cells reveals more, until
-the whole difference is known.  If too much differs for the size of the
-tables, larger ones are tried.
+the whole difference is known.  Two written fingerprints can be compared like
+that by themselves.  If too much differs for their size, larger tables are made
+from the digests.
 """
 
 from __future__ import annotations
@@ -26,9 +27,12 @@ HEAD_WORDS = 32  # at the beginning of a text, cut into smaller runs
 # The most words in a run, and the characters of a word that ends one.
 HEAD_RUN = (3, 6)
 RUN = (48, 12)
-GROWTH = 4  # of the tables after a failure
+ROOM = 0.7  # cells for each digest of both texts in each of the larger tables
+GROWTH = 3  # of these after another failure
 PASSES = 4  # over the three tables before a difference counts as too large
 CHECK_SEED = 101
+CELL_BITS = 21  # of a digest that choose its cell in one table
+CELL_HEX = (2, 8, 16, 8)  # digits of a written cell: place, number, digests, checks
 
 
 def _runs(text: Column, most: int, long_word: int) -> Column:
@@ -57,58 +61,92 @@ def paragraph_digests(text: Column) -> Column:
 
 
 def _cell(digest: Column, table: int, width: Column) -> Column:
-    return (F.pmod(F.xxhash64(digest, F.lit(table), width), width) + table * width).cast("int")
+    bits = F.shiftrightunsigned(digest, CELL_BITS * table).bitwiseAND(F.lit((1 << CELL_BITS) - 1))
+    # very large tables need more bits than a third of the digest has
+    place = F.when(width < 1 << (CELL_BITS - 3), bits).otherwise(F.xxhash64(digest, F.lit(table)))
+    return (F.pmod(place, width) + table * width).cast("int")
 
 
 def _check(digest: Column) -> Column:
-    return F.xxhash64(digest, F.lit(CHECK_SEED))
+    return F.xxhash64(digest, F.lit(CHECK_SEED)).bitwiseAND(F.lit((1 << 32) - 1))
 
 
-def fingerprint(digests: Column) -> Column:
-    """The sketch as text, equal for equal sets: 24 cells of 14 bytes in base 64."""
-    width = F.lit(PRINT_WIDTH)
-    entries = F.transform(
-        digests,
-        lambda d: F.struct(
-            d.alias("digest"), _check(d).alias("check"), F.array(*[_cell(d, t, width) for t in range(TABLES)]).alias("cells")
-        ),
+def _entries(digests: DataFrame) -> DataFrame:
+    """Replace each row's ``digest`` by its entries in the three tables."""
+    cells = F.explode(F.array(*[_cell(F.col("digest"), t, F.col("width")) for t in range(TABLES)]))
+    return digests.withColumn("check", _check(F.col("digest"))).withColumn("cell", cells)
+
+
+def fingerprints(digests: DataFrame) -> DataFrame:
+    """(id, version, fingerprint) from digest sets (id, version, digests).
+
+    A fingerprint is text, equal for equal sets: the cells in use in base 64, 17
+    bytes each.  Sets without digests have none and are left out.
+    """
+    each = digests.repartition("id").select("id", "version", F.lit(PRINT_WIDTH).alias("width"), F.explode("digests").alias("digest"))
+    cells = (
+        _entries(each)
+        .groupBy("id", "version", "cell")
+        .agg(F.count(F.lit(1)).alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check"))
     )
+    numbers = zip(("cell", "n", "digest", "check"), CELL_HEX)
+    written = F.concat(*[F.lpad(F.hex(F.col(name).cast("long")), digits, "0") for name, digits in numbers])
+    joined = F.array_join(F.sort_array(F.collect_list(written)), "")
+    return cells.groupBy("id", "version").agg(F.base64(F.unhex(joined)).alias("fingerprint"))
+
+
+def _signed_sides() -> Column:
+    """One row for ``a`` with sign 1 and one for ``b`` with sign -1."""
+    sides = [F.struct(F.lit(sign).alias("sign"), F.col(name).alias("side")) for sign, name in ((1, "a"), (-1, "b"))]
+    return F.explode(F.array(*sides))
 
-    def cell_text(found: Column, cell: Column, table: Column) -> Column:
-        inside = F.filter(found, lambda e: F.get(e["cells"], table) == cell)
-        xor = lambda name: F.aggregate(inside, F.lit(0).cast("long"), lambda total, e: total.bitwiseXOR(e[name]))
-        return F.concat(
-            F.right(F.lpad(F.hex(F.size(inside)), 4, "0"), F.lit(4)),
-            F.lpad(F.hex(xor("digest")), 16, "0"),
-            F.right(F.lpad(F.hex(xor("check")), 16, "0"), F.lit(8)),
+
+def _written_cells(fingerprint: Column) -> Column:
+    """The cells of a fingerprint as (cell, n, digest, check)."""
+    place, number, digest, _ = CELL_HEX
+
+    def cell(text: Column) -> Column:
+        part = lambda start, digits: F.conv(F.substring(text, start + 1, digits), 16, -10).cast("long")
+        return F.struct(
+            part(0, place).cast("int").alias("cell"),
+            part(place, number).alias("n"),
+            part(place + number, digest).alias("digest"),
+            part(place + number + digest, CELL_HEX[3]).alias("check"),
         )
 
-    cells = F.sequence(F.lit(0), F.lit(TABLES * PRINT_WIDTH - 1))
-    hexed = bound(
-        entries,
-        lambda found: F.array_join(
-            F.transform(cells, lambda cell: cell_text(found, cell, (cell / PRINT_WIDTH).cast("int"))), ""
-        ),
+    return F.transform(F.regexp_extract_all(F.hex(F.unbase64(fingerprint)), F.lit(f".{{{sum(CELL_HEX)}}}"), F.lit(0)), cell)
+
+
+def compare_fingerprints(pairs: DataFrame) -> DataFrame:
+    """(id, likeness) of two written fingerprints (id, a, b), nothing else needed.
+
+    The likeness is null where the texts differ in more than the fingerprints
+    can tell: in about 18 paragraphs or more.  ``id`` must be unique.
+    """
+    sides = pairs.repartition("id").select("id", _signed_sides().alias("s"))
+    cells = sides.select("id", "s.sign", F.explode(_written_cells(F.col("s.side"))).alias("c"))
+    # every digest is in the first table once
+    sizes = cells.filter(F.col("c.cell") < PRINT_WIDTH).groupBy("id").agg(F.sum("c.n").alias("total"))
+    signed = cells.select(
+        "id", F.lit(0).alias("other"), F.lit(PRINT_WIDTH).alias("width"), F.lit(None).cast("long").alias("found"),
+        "c.cell", (F.col("sign") * F.col("c.n")).alias("n"), "c.digest", "c.check",
+    )
+    counts = _peeled(_summed(signed)).groupBy("id").agg(
+        F.count("found").alias("different"), F.count_if(F.col("found").isNull()).alias("left")
+    )
+    different = F.when(F.coalesce("left", F.lit(0)) == 0, F.coalesce("different", F.lit(0)))
+    total = F.coalesce("total", F.lit(0))
+    return pairs.select("id").join(sizes, "id", "left").join(counts, "id", "left").select(
+        "id", F.when(different.isNotNull(), likeness(total, F.lit(0), different)).alias("likeness")
     )
-    return F.base64(F.unhex(hexed))
 
 
 def _subtracted(pairs: DataFrame) -> DataFrame:
     """The cells of each pair's first sketch minus its second."""
-
-    def entries(digests: str, sign: int) -> Column:
-        cells = lambda d: F.array(
-            *[
-                F.struct(
-                    _cell(d, t, F.col("width")).alias("cell"), F.lit(sign).alias("n"), d.alias("digest"), _check(d).alias("check")
-                )
-                for t in range(TABLES)
-            ]
-        )
-        return F.flatten(F.transform(digests, cells))
-
-    one_sided = pairs.select("id", "other", "width", F.explode(F.concat(entries("a", 1), entries("b", -1))).alias("e"))
-    return _summed(one_sided.select("id", "other", "width", F.lit(None).cast("long").alias("found"), "e.*"))
+    each = pairs.select("id", "other", "width", _signed_sides().alias("s")).select(
+        "id", "other", "width", F.lit(None).cast("long").alias("found"), F.col("s.sign").alias("n"), F.explode("s.side").alias("digest")
+    )
+    return _summed(_entries(each))
 
 
 def _summed(entries: DataFrame) -> DataFrame:
@@ -140,25 +178,24 @@ def _peel(cells: DataFrame, table: int) -> DataFrame:
     return _summed(moved.select("id", "other", "width", "e.*"))
 
 
+def _peeled(cells: DataFrame) -> DataFrame:
+    return reduce(_peel, list(range(TABLES)) * PASSES, cells)
+
+
 def recover_differences(pairs: DataFrame) -> DataFrame:
     """(id, other, only_a, only_b) from digest sets (id, other, a, b).
 
     ``only_a`` and ``only_b`` are the digests that one side alone has, both
-    recovered from the difference of the sketches.  The first tables hold
-    about half of a pair's paragraphs; pairs that differ in more are tried
-    again with tables four times as large until all are recovered.  Pairs are
-    told apart by ``id`` and ``other``, which must be unique.
+    recovered from the difference of the sketches.  The first sketches are the
+    written fingerprints.  Pairs that differ in too much for them get tables with
+    room for all their digests, and larger ones until all are recovered.  Pairs
+    are told apart by ``id`` and ``other``, which must be unique.
     """
-    room = (F.size("a") + F.size("b")) / (2.0 * TABLES)
-    steps = F.greatest(F.ceil(F.log(room / PRINT_WIDTH) / F.log(F.lit(float(GROWTH)))), F.lit(0))
-    width = F.when(room > PRINT_WIDTH, PRINT_WIDTH * F.pow(F.lit(GROWTH), steps)).otherwise(PRINT_WIDTH)
-    pending = pairs.withColumn("width", width.cast("int"))
+    pending = pairs.withColumn("width", F.lit(PRINT_WIDTH))
     recovered = []
     while True:
         # all cells of a pair stay in one partition, so peeling moves no data
-        cells = _subtracted(pending.repartition("id"))
-        for _ in range(PASSES):
-            cells = reduce(_peel, range(TABLES), cells)
+        cells = _peeled(_subtracted(pending.repartition("id")))
         side = lambda sign: F.collect_list(F.when((F.col("n") == sign) & F.col("found").isNotNull(), F.col("found")))
         outcome = stored(
             cells.groupBy("id", "other").agg(
@@ -170,7 +207,9 @@ def recover_differences(pairs: DataFrame) -> DataFrame:
         failed = outcome.filter("left > 0").select("id", "other")
         if failed.isEmpty():
             break
-        pending = pending.join(failed, ["id", "other"]).withColumn("width", F.col("width") * GROWTH)
+        room = F.ceil((F.size("a") + F.size("b")) * F.lit(ROOM)) + PRINT_WIDTH
+        larger = room * GROWTH ** (len(recovered) - 1)
+        pending = pairs.join(failed, ["id", "other"]).withColumn("width", larger.cast("int"))
     found = reduce(DataFrame.unionByName, recovered)
     none = F.array().cast("array<bigint>")
     return pairs.select("id", "other").join(found, ["id", "other"], "left").select(
@@ -188,14 +227,17 @@ def likeness(n_a: Column, n_b: Column, n_different: Column) -> Column:
 def fingerprint_versions(versions: DataFrame) -> DataFrame:
     """Fingerprint texts and compare each with its edited and its next text.
 
-    Takes (doc_id, text, edited, next_text) with unique ids; null texts count
-    as empty.  Returns doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited and near_next.
+    Takes (doc_id, text, edited, next_text).  Returns doc_id, n_chars,
+    edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next, a
+    row for each row, repeated and null ids included.  Null texts count as empty;
+    the fingerprint of a text without words is empty.  An empty table has an
+    empty result.
     """
     text, edited = (F.coalesce(c, F.lit("")) for c in ("text", "edited"))
     digests = stored(
         versions.select(
-            F.col("doc_id").alias("id"),
+            F.monotonically_increasing_id().alias("id"),
+            "doc_id",
             F.length(text).cast("long").alias("n_chars"),
             F.sha2(edited, 256).alias("edited_sha256"),
             paragraph_digests(text).alias("own"),
@@ -204,24 +246,29 @@ def fingerprint_versions(versions: DataFrame) -> DataFrame:
         ),
         "paragraph-digests",
     )
-    other = F.explode(
-        F.array(
-            F.struct(F.lit("edited").alias("other"), F.col("edited").alias("b")),
-            F.struct(F.lit("next").alias("other"), F.col("next").alias("b")),
-        )
+
+    def each(*columns: str) -> Column:
+        return F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).alias("digests")) for i, c in enumerate(columns)]))
+
+    pairs = digests.select("id", F.col("own").alias("a"), each("edited", "next").alias("p")).select(
+        "id", F.col("p.i").alias("other"), "a", F.col("p.digests").alias("b")
+    )
+    different = recover_differences(pairs).groupBy("id")
+    n_different = F.size("only_a") + F.size("only_b")
+    counts = different.agg(*[F.max(F.when(F.col("other") == i, n_different)).alias(f"n_{i}") for i in range(2)])
+    sets = digests.select("id", each("own", "edited").alias("p")).select("id", F.col("p.i").alias("version"), "p.digests")
+    written = fingerprints(sets).groupBy("id").agg(
+        *[F.max(F.when(F.col("version") == i, F.col("fingerprint"))).alias(f"print_{i}") for i in range(2)]
     )
-    pairs = digests.select("id", F.col("own").alias("a"), other.alias("p")).select("id", "p.other", "a", "p.b")
-    different = recover_differences(pairs).select("id", "other", (F.size("only_a") + F.size("only_b")).alias("n"))
-    counts = different.groupBy("id").agg(
-        F.max(F.when(F.col("other") == "edited", F.col("n"))).alias("n_edited"),
-        F.max(F.when(F.col("other") == "next", F.col("n"))).alias("n_next"),
+    sizes = digests.select(
+        "id", "doc_id", "n_chars", "edited_sha256", *[F.size(c).alias(c) for c in ("own", "edited", "next")]
     )
-    return digests.join(counts, "id").select(
-        F.col("id").alias("doc_id"),
+    return sizes.join(counts, "id").join(written, "id", "left").select(
+        "doc_id",
         "n_chars",
         "edited_sha256",
-        fingerprint(F.col("own")).alias("fingerprint"),
-        fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        likeness(F.size("own"), F.size("edited"), F.col("n_edited")).alias("near_edited"),
-        likeness(F.size("own"), F.size("next"), F.col("n_next")).alias("near_next"),
+        F.coalesce("print_0", F.lit("")).alias("fingerprint"),
+        F.coalesce("print_1", F.lit("")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("edited"), F.col("n_0")).alias("near_edited"),
+        likeness(F.col("own"), F.col("next"), F.col("n_1")).alias("near_next"),
     )

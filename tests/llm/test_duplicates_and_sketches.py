@@ -6,6 +6,7 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from jobmart.llm import paragraph_sketch, simhash
 
@@ -97,6 +98,39 @@ def test_near_copies_without_line_breaks_stay_alike(spark):
     assert near[0] > 0.95 and near[1] > 0.95 and 0.5 <= near[2] < 1
 
 
+def test_likeness_follows_from_sets_and_from_the_fingerprints(any_documents):
+    texts = any_documents.selectExpr("doc_id", "coalesce(text, '') AS text")
+    following = texts.selectExpr("doc_id - 1 AS doc_id", "text AS next_text")
+    versions = texts.join(following, "doc_id", "left").selectExpr(
+        "*", "concat(left(text, length(text) - length(text) div 4), left(next_text, length(text) div 4)) AS edited"
+    )
+    digests = lambda name: paragraph_sketch.paragraph_digests(F.col(name)).alias(name)
+    sets = {r.doc_id: [set(r[c]) for c in ("text", "edited", "next_text")] for r in versions.select("doc_id", *map(digests, ("text", "edited", "next_text"))).collect()}
+
+    def alike(a, b):
+        return 1 - len(a ^ b) / (len(a) + len(b)) if a or b else 1
+
+    found = paragraph_sketch.fingerprint_versions(versions).persist()
+    rows = found.collect()
+    assert len(rows) == len(sets)
+    for r in rows:
+        own, edited, following = sets[r.doc_id]
+        assert r.near_edited == pytest.approx(alike(own, edited)) and r.near_next == pytest.approx(alike(own, following))
+    pairs = found.selectExpr("doc_id AS id", "fingerprint AS a", "edited_fingerprint AS b")
+    read = {r.id: r.likeness for r in paragraph_sketch.compare_fingerprints(pairs).collect()}
+    assert len(read) == len(rows)
+    assert all(read[r.doc_id] in (None, pytest.approx(r.near_edited)) for r in rows)
+    few = [r.doc_id for r in rows if len(sets[r.doc_id][0] ^ sets[r.doc_id][1]) <= 10]
+    assert sum(read[i] is not None for i in few) >= 0.9 * len(few) > 0
+
+
+def test_repeated_and_null_ids_keep_their_rows(spark):
+    rows = [(1, "one two", "one two", "x"), (1, "one two", "one two", "x"), (None, None, "a", None), (None, "b", "b", "b")]
+    versions = spark.createDataFrame(rows, "doc_id long, text string, edited string, next_text string")
+    got = [(r.doc_id, r.near_edited, r.near_next) for r in paragraph_sketch.fingerprint_versions(versions).collect()]
+    assert sorted(got, key=str) == sorted([(1, 1, 0), (1, 1, 0), (None, 0, 1), (None, 1, 1)], key=str)
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_versions_of_odd_texts(odd_documents, no_documents, empty):
     docs = no_documents if empty else odd_documents
