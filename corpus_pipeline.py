@@ -38,8 +38,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take each document as often as the mix of sources wants it, the last copy
-    of a source cut where its target is reached.  Rows with the same id are
+    """Take each document as often as the mix of sources wants it, the copy
+    that a source is at cut where the budget is spent.  Rows with the same id are
     taken alike."""
     size = F.size(words(F.col("text")))
     mixed = mix_sources(docs, size).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
