@@ -6,6 +6,8 @@ time is its source's words up to its end, divided by the source's weight.  The
 pieces of all queues are sorted by finish time and taken until the total budget
 is spent.  A source whose queue runs out leaves its share to the others by
 weight.  Pieces keep a long document from taking its source past its target.
+The words around the place where each queue stopped are then served one by one
+in the same order, so the size of the pieces doesn't change the result.
 """
 
 from __future__ import annotations
@@ -70,7 +72,7 @@ def mix_sources(
     ``copies`` holds the words that the mix takes of each copy of the document:
     its size, or less for the copy that its source is at when the budget is
     spent.  There are at most ``max_repeats`` copies, none for a document left
-    out.  A source misses its target by less than two times ``piece`` words.
+    out.  A source misses its target by a word or so.
     The shuffle depends on ids and ``seed`` alone: reruns agree.  A null source
     is a source of its own.  Documents of size 0 are not taken.  Repeated rows
     queue like different documents.  An empty table has an empty result.
@@ -98,7 +100,7 @@ def mix_sources(
     )
 
     # Stored, the sums have a shuffle of their own or none, so that Spark can split a source with many documents.
-    served = stored(_served_words(queued, targets, share, max_repeats, piece), "mix-served")
+    served = stored(_served_words(queued, targets, weights, share, max_repeats, piece), "mix-served")
     words_served = F.coalesce(F.col("served"), F.lit(0))
     taken = F.transform(
         F.sequence(F.lit(0), F.lit(max_repeats - 1)),
@@ -110,9 +112,11 @@ def mix_sources(
     )
 
 
-def _served_words(queued: DataFrame, targets: DataFrame, share: float, max_repeats: int, piece: int) -> DataFrame:
+def _served_words(
+    queued: DataFrame, targets: DataFrame, weights: Sequence[float], share: float, max_repeats: int, piece: int
+) -> DataFrame:
     """(place, served): the words that each source has had of its queue when
-    the pieces of all queues, by finish time, have spent the budget."""
+    the words of all queues, by finish time, have spent the budget."""
     copy = F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1)))
     copies = queued.filter("size > 0").select("place", "weight", "size", "source_size", "ahead", copy.alias("copy"))
     pieces = copies.select(
@@ -128,4 +132,23 @@ def _served_words(queued: DataFrame, targets: DataFrame, share: float, max_repea
     totals = running_total(timed, [F.col("time"), F.col("place")], F.col("words"), "total")
     over = F.greatest(F.col("total") - budget, F.lit(0))
     in_budget = totals.filter(F.col("total") - F.col("words") < budget)
-    return in_budget.groupBy("place").agg(F.sum(F.col("words") - over).alias("served"))
+    served = in_budget.groupBy("place").agg(F.sum(F.col("words") - over).alias("served"))
+
+    # Whole pieces stop a queue at most this far from where single words do.
+    near = piece * (math.ceil(max(weights) / min(weights)) + 1)
+    stop = F.coalesce("served", F.lit(0))
+    around = stored(
+        targets.filter("source_size > 0").join(served, "place", "left").select(
+            "place", "weight",
+            F.greatest(stop - near, F.lit(0)).alias("sure"),
+            F.least(stop + near, F.col("source_size") * max_repeats).alias("end"),
+        ),
+        "mix-stops",
+    )
+    left = budget - (around.agg(F.sum("sure")).first()[0] or 0)
+    single = around.select("place", "weight", F.explode(F.sequence(F.col("sure") + 1, "end")).alias("word"))
+    single = single.select("place", "weight", (F.col("word") / F.col("weight")).alias("time"))
+    # of words that finish together, the source with the smaller weight has its own first
+    ordered = running_total(single, [F.col("time"), F.col("weight"), F.col("place")], F.lit(1), "total")
+    more = ordered.filter(F.col("total") <= left).groupBy("place").agg(F.count(F.lit(1)).alias("more"))
+    return around.join(more, "place", "left").select("place", (F.col("sure") + F.coalesce("more", F.lit(0))).alias("served"))

@@ -122,7 +122,7 @@ def test_mix_meets_its_targets(any_documents):
     for r in rows:
         assert r.source_size == sizes[r.source] and r.target == pytest.approx(targets[r.source])
     for source, target in targets.items():
-        assert abs(taken[source] - target) <= 128
+        assert abs(taken[source] - target) <= 1
     assert sum(taken.values()) == math.floor(1.5 * sum(sizes.values()))
     again = mix_sources(any_documents.repartition(5), F.size(words(F.col("text")))).collect()
     assert sorted((r.doc_id, r.copies) for r in again) == sorted((r.doc_id, r.copies) for r in rows)
@@ -143,20 +143,21 @@ def test_mix_takes_what_a_plain_queueing_loop_takes(any_documents):
     def pieces(source):
         for copy in range(2):
             for r in queues[source]:
-                for start in range(0, r.size, 10):
-                    yield r.doc_id, copy, min(10, r.size - start)
+                for _ in range(r.size):
+                    yield r.doc_id, copy, 1
 
     def serve(i, queue):
         doc, copy, n = next(queue, (None, None, 0))
         if n:
             done[i] += n
-            heapq.heappush(waiting, (done[i] / (5, 2, 1)[i % 3], i, doc, copy, n, queue))
+            weight = (5, 2, 1)[i % 3]
+            heapq.heappush(waiting, (done[i] / weight, weight, i, doc, copy, n, queue))
 
     for i, source in enumerate(order):
         serve(i, pieces(source))
     left = math.floor(1.5 * sum(r.size for r in rows))
     while left > 0:
-        _, i, doc, copy, n, queue = heapq.heappop(waiting)
+        _, _, i, doc, copy, n, queue = heapq.heappop(waiting)
         taken[doc, copy] += min(n, left)
         left -= n
         serve(i, queue)
