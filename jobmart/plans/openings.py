@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.parsing import parse_date10, processed_instant
 from jobmart.functions.text import strip_ws
 from jobmart.operators.latest import greatest_per_key
-from jobmart.plans.common import has_link, posting_countries, posting_skills
+from jobmart.plans.common import has_link, posting_countries, posting_links, posting_skills
 from jobmart.plans.deliveries import posting_history
 
 # Shares this close to a half count as a half.
@@ -162,3 +162,28 @@ def checks_with_version(checks: DataFrame, postings: DataFrame, delivery: DataFr
     return found.filter("page_state IS NOT NULL AND known > 0").select(
         "job_link", F.col("day").alias("checked_day"), "page_state", *[F.col(f"in_force.{name}").alias(name) for name in shown]
     )
+
+
+def open_spells(postings: DataFrame, checks: DataFrame) -> DataFrame:
+    """Runs of checked days on which a posting was open, or closed.
+
+    A posting that opens again after it was closed has several open spells, one
+    for each vacancy.  A day with both states counts as open, and days without a
+    check end nothing.  Checks are first reduced to one row for each link and day,
+    so a link checked very often has no more rows than the calendar has days.
+    """
+    # The greater of the two words is "open".
+    daily = valid_checks(checks).groupBy("job_link", "day").agg(F.max("state").alias("page_state"))
+    by_day = Window.partitionBy("job_link").orderBy("day")
+    turned = F.coalesce(F.col("page_state") != F.lag("page_state").over(by_day), F.lit(True))
+    return (
+        daily.join(posting_links(postings), "job_link")
+        .withColumn("turned", turned.cast("int"))
+        .withColumn("spell", F.sum("turned").over(by_day).cast("int"))
+        .groupBy("job_link", "spell", "page_state")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count(F.lit(1)).cast("int").alias("checked_days"),
+        )
+    )

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.joins import materialize
 from jobmart.plans import (
+    bundles,
     deliveries,
     demand,
     demand_refresh,
+    employer_overlap,
     employers,
     graphs,
     guidance,
@@ -30,6 +32,7 @@ from jobmart.plans import (
     sketches,
     staging,
     summaries,
+    volume_shifts,
 )
 from jobmart.plans import star as star_plans
 from jobmart.plans.common import posting_skills as _posting_skills
@@ -618,6 +621,12 @@ def posting_history(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.posting_history(d.postings, d.updates)
 
 
+def skill_bundles(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of three or more skills that 1% of all postings ask for together."""
+    d = Deliveries(spark, root)
+    return bundles.skill_bundles(d.postings, d.skills)
+
+
 def position_skill_bridge(spark: SparkSession, root: str) -> DataFrame:
     """How much of a position's skill demand each other position covers."""
     d = Deliveries(spark, root)
@@ -651,6 +660,17 @@ def open_postings_by_day(spark: SparkSession, root: str) -> DataFrame:
     return openings.open_postings_by_day(d.postings, d.checks)
 
 
+def posting_open_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of checked days on which each posting was open, or closed."""
+    d = Deliveries(spark, root)
+    return openings.open_spells(d.postings, d.checks)
+
+
+def posting_volume_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of steady daily numbers of new postings, per search."""
+    return volume_shifts.posting_volume_shifts(Deliveries(spark, root).postings)
+
+
 def delivery_profile(spark: SparkSession, root: str) -> DataFrame:
     """Nulls, blanks, distinct values and the top value of every postings column."""
     d = Deliveries(spark, root)
@@ -677,6 +697,14 @@ def skill_demand_refresh(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def approx_employer_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Employers asking for either and both of two skills, up to each month."""
+    d = Deliveries(spark, root)
+    store = scratch_path(spark, "employer-sketches")
+    employer_overlap.add_delivery(d.postings, d.skills, store, "first")
+    return employer_overlap.employer_overlap(spark, store)
+
+
 def ranked_summary_search(spark: SparkSession, root: str) -> DataFrame:
     """The 20 summaries that match each of three searches best."""
     d = Deliveries(spark, root)

@@ -45,6 +45,17 @@ def test_lifetimes(tables):
     }
 
 
+def test_spells(tables, spark):
+    postings, _, checks = tables
+    reopened = [("a", "2024-01-11 later", "OPEN"), ("a", "2024-01-12", "error"), ("a", "2024-01-20", "open")]
+    checks = checks.union(spark.createDataFrame(reopened, checks.schema))
+    rows = openings.open_spells(postings, checks.union(checks)).filter("job_link IN ('a', 'b')").collect()
+    assert sorted((r.job_link, r.spell, r.page_state, r.first_day.day, r.last_day.day, r.checked_days) for r in rows) == [
+        ("a", 1, "open", 3, 3, 1), ("a", 2, "closed", 5, 9, 2), ("a", 3, "open", 11, 20, 2),
+        ("b", 1, "closed", 2, 2, 1), ("b", 2, "open", 4, 4, 1),
+    ]
+
+
 def test_median_days_open(tables):
     rows = {tuple(r) for r in openings.time_to_fill(*tables).collect()}
     # Chile: 3/4 are open after day 0, 3/4 * 2/3 = 1/2 after day 2.
