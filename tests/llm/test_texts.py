@@ -155,7 +155,7 @@ def test_quality_on_held_out_labels(spark, data_root):
         F.avg(F.when(F.col("kept"), 1.0).otherwise(0.0)).alias("kept")
     )
     kept = {r[0]: r["kept"] for r in right.collect()}
-    assert kept[1] > 0.97 and kept[0] < 0.2
+    assert kept[1] > 0.99 and kept[0] < 0.05
 
 
 def test_quality_of_odd_texts(spark, odd_documents, no_documents):
