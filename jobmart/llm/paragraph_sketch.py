@@ -27,9 +27,12 @@ HEAD_WORDS = 32  # at the beginning of a text, cut into smaller runs
 # The most words in a run, and the characters of a word that ends one.
 HEAD_RUN = (3, 6)
 RUN = (48, 12)
-ROOM = 0.7  # cells for each digest of both texts in each of the larger tables
+ROOM = 4  # cells for each digest of both texts in each of the larger tables
 GROWTH = 3  # of these after another failure
 PASSES = 4  # over the three tables before a difference counts as too large
+# The same where a failure only means larger tables; with the room that those
+# have, nearly all digests stand alone and one pass finds them.
+FIRST_PASSES, LARGER_PASSES = 2, 1
 CHECK_SEED = 101
 CELL_BITS = 21  # of a digest that choose its cell in one table
 CELL_HEX = (2, 8, 16, 8)  # digits of a written cell: place, number, digests, checks
@@ -178,8 +181,8 @@ def _peel(cells: DataFrame, table: int) -> DataFrame:
     return _summed(moved.select("id", "other", "width", "e.*"))
 
 
-def _peeled(cells: DataFrame) -> DataFrame:
-    return reduce(_peel, list(range(TABLES)) * PASSES, cells)
+def _peeled(cells: DataFrame, passes: int = PASSES) -> DataFrame:
+    return reduce(_peel, list(range(TABLES)) * passes, cells)
 
 
 def recover_differences(pairs: DataFrame) -> DataFrame:
@@ -195,7 +198,8 @@ def recover_differences(pairs: DataFrame) -> DataFrame:
     recovered = []
     while True:
         # all cells of a pair stay in one partition, so peeling moves no data
-        cells = _peeled(_subtracted(pending.repartition("id")))
+        passes = LARGER_PASSES if recovered else FIRST_PASSES
+        cells = _peeled(_subtracted(pending.repartition("id")), passes)
         side = lambda sign: F.collect_list(F.when((F.col("n") == sign) & F.col("found").isNotNull(), F.col("found")))
         outcome = stored(
             cells.groupBy("id", "other").agg(

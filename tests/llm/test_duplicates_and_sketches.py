@@ -84,6 +84,18 @@ def test_sketches_recover_every_difference(spark):
     assert got == {p[0]: p[4:] for p in pairs}
 
 
+def test_two_texts_without_anything_in_common_need_few_steps(spark, monkeypatch):
+    steps = []
+    peel = paragraph_sketch._peel
+    monkeypatch.setattr(paragraph_sketch, "_peel", lambda cells, table: steps.append(table) or peel(cells, table))
+    rng = random.Random(2)
+    digests = lambda: [rng.getrandbits(64) - (1 << 63) for _ in range(60)]
+    pairs = spark.createDataFrame([(i, "x", digests(), digests()) for i in range(20)], "id long, other string, a array<long>, b array<long>")
+    got = paragraph_sketch.recover_differences(pairs).collect()
+    assert all(len(r.only_a) == len(r.only_b) == 60 for r in got) and len(got) == 20
+    assert len(steps) <= 12
+
+
 def test_near_copies_without_line_breaks_stay_alike(spark):
     # made-up words of 2 to 13 letters
     rng = random.Random(5)
