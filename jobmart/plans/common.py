@@ -6,8 +6,8 @@ attribute value found on any of its rows.  A *skill* is a comma-separated
 token of the skills text with white space collapsed, edges trimmed and
 letters lower-cased; empty tokens carry no skill.
 
-Every helper returns distinct (job_link, value) pairs.  ``distinct`` is
-aggregated map-side first, so repeated rows and a link holding a large
+Every helper returns distinct (job_link, value) pairs.  For postings ``distinct``
+is aggregated map-side first, so repeated rows and a link holding a large
 share of all rows are collapsed before any shuffle.
 """
 
@@ -56,11 +56,14 @@ def posting_dates(postings: DataFrame) -> DataFrame:
 
 
 def skill_pairs(skills: DataFrame) -> DataFrame:
-    """Distinct (job_link, skill) over all skills rows, known postings or not."""
-    return (
-        skills.select("job_link", F.explode(normalized_skill_set("job_skills")).alias("skill"))
-        .distinct()
-    )
+    """Distinct (job_link, skill) over all skills rows, known postings or not.
+
+    The lists travel whole and are split where all lists of a link have met.  The
+    pairs, with their long links, are then never shuffled, neither to find
+    repeats nor to join them on ``job_link``.
+    """
+    lists = skills.select("job_link", "job_skills").repartition("job_link")
+    return lists.select("job_link", F.explode(normalized_skill_set("job_skills")).alias("skill")).distinct()
 
 
 def posting_skills(postings: DataFrame, skills: DataFrame) -> DataFrame:
@@ -70,9 +73,9 @@ def posting_skills(postings: DataFrame, skills: DataFrame) -> DataFrame:
     written earlier (a table with a ``skill`` column): jobs computing many
     reports derive the pairs once and pass them to every plan.
 
-    Pairs are de-duplicated (map-side first) before they are matched to
-    postings, so the join on ``job_link`` sees at most one row per pair even
-    for a link repeated in a large share of the rows.  The match is an inner
+    Pairs are de-duplicated before they are matched to postings, so the join on
+    ``job_link`` sees at most one row per pair even for a link repeated in a
+    large share of the rows.  The match is an inner
     join with the distinct links rather than a semi-join: the optimizer would
     push a semi-join below the de-duplication and shuffle raw rows by link.
     """

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -54,3 +55,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_top_k_per_group_limits_before_shuffle(spark, sf001):
     plan = _plan(queries.top_skills_by_country(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_posting_skill_pairs_are_never_shuffled(spark, sf001):
+    plan = _plan(queries.posting_skills(spark, sf001))
+    shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert shuffles and not [keys for keys in shuffles if "skill#" in keys]
