@@ -12,6 +12,9 @@ from jobmart.plans.common import posting_skills, posting_trimmed
 from jobmart.plans.demand import by_demand, frequent_skill_pairs
 from jobmart.plans.models import is_held_out
 
+# A posting has hundreds of candidate skills, which a task adds up in memory.
+POSTINGS_PER_TASK = 5000
+
 
 def position_skill_bridge(postings: DataFrame, skills: DataFrame, min_share: float = 0.1) -> DataFrame:
     """How much of a position's skill demand another position covers already.
@@ -80,6 +83,14 @@ def held_out_skills(pairs: DataFrame, min_skills: int = 5) -> DataFrame:
     )
 
 
+def _by_skill(skill: str | Column) -> Column:
+    return F.concat(F.lit("skill "), skill)
+
+
+def _by_place(place: str | Column) -> Column:
+    return F.concat(F.lit("place "), (F.col(place) if isinstance(place, str) else place).cast("string"))
+
+
 def suggest_skills(known: DataFrame, training: DataFrame, k: int = 10, min_together: int = 2) -> DataFrame:
     """The ``k`` best further skills for each row of ``known`` (job_link, visible).
 
@@ -96,18 +107,31 @@ def suggest_skills(known: DataFrame, training: DataFrame, k: int = 10, min_toget
     a, b = (common.select(F.col("skill").alias(f"skill_{x}"), F.col("postings").alias(f"n_{x}")) for x in "ab")
     likeness = F.col("postings") / F.sqrt(F.col("n_a") * F.col("n_b"))
     alike = together.join(a, "skill_a").join(b, "skill_b").select("skill_a", "skill_b", likeness.alias("score"))
-    both_ways = alike.select(F.col("skill_a").alias("has"), F.col("skill_b").alias("skill"), "score").unionByName(
-        alike.select(F.col("skill_b").alias("has"), F.col("skill_a").alias("skill"), "score")
+
+    def suggesting(key: Column, skill: str, score: str = "0D", place: str = "CAST(NULL AS INT)", own: bool = False) -> list[Column]:
+        columns = {"skill": skill, "score": score, "place": place}
+        return [key.alias("key"), *[F.expr(c).alias(name) for name, c in columns.items()], F.lit(own).alias("own")]
+
+    # What a visible skill or a place among the commonest skills suggests.  A
+    # visible skill also names itself, to be taken out again.
+    suggestions = (
+        alike.select(*suggesting(_by_skill("skill_a"), "skill_b", "score"))
+        .unionByName(alike.select(*suggesting(_by_skill("skill_b"), "skill_a", "score")))
+        .unionByName(common.select(*suggesting(_by_place("place"), "skill", place="place")))
+        .unionByName(common.select(*suggesting(_by_skill("skill"), "skill", own=True)))
+    )
+    # Postings are dealt out before they meet their many candidates, which are then
+    # added up and ranked where they are.
+    parts = max(int(known.sparkSession.conf.get("spark.sql.shuffle.partitions")), known.count() // POSTINGS_PER_TASK)
+    places = F.transform(F.sequence(F.lit(1), F.size("visible") + k), _by_place)
+    asked = known.repartition(parts, "job_link").select(
+        "job_link", F.explode(F.concat(F.transform("visible", _by_skill), places)).alias("key")
     )
-    matched = checked_broadcast_join(known.select("job_link", F.explode("visible").alias("has")), both_ways, "has")
-    places = F.explode(F.sequence(F.lit(1), F.size("visible") + k)).alias("place")
-    fill = checked_broadcast_join(known.select("job_link", places), common.select("place", "skill"), "place")
     candidates = (
-        matched.select("job_link", "skill", "score", F.lit(None).cast("int").alias("place"))
-        .unionByName(fill.select("job_link", "skill", F.lit(0.0).alias("score"), "place"))
+        checked_broadcast_join(asked, suggestions, "key")
         .groupBy("job_link", "skill")
-        .agg(F.round(F.sum("score"), 9).alias("score"), F.min("place").alias("place"))
-        .join(known.select("job_link", F.explode("visible").alias("skill")), ["job_link", "skill"], "left_anti")
+        .agg(F.round(F.sum("score"), 9).alias("score"), F.min("place").alias("place"), F.max("own").alias("own"))
+        .filter(~F.col("own"))
     )
     order = [F.desc("score"), F.asc_nulls_last("place"), F.asc("skill")]
     return top_k_per_group(candidates, ["job_link"], order, k).select("job_link", "rank", "skill")

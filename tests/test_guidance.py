@@ -47,3 +47,11 @@ def test_suggestions_are_filled_up_with_common_skills(spark):
     known = spark.createDataFrame([("x", ["a"]), ("y", ["unheard of"]), ("z", list("abcde"))], "job_link string, visible array<string>")
     rows = sorted(tuple(r) for r in guidance.suggest_skills(known, training, k=3).collect())
     assert rows == [("x", 1, "b"), ("x", 2, "e"), ("x", 3, "c"), ("y", 1, "e"), ("y", 2, "a"), ("y", 3, "b")]
+
+
+def test_candidates_are_not_shuffled(spark):
+    # Made-up postings; one shuffle deals out the postings, and none comes after their candidates are joined.
+    training = spark.createDataFrame([(j, s) for j in "pqr" for s in "abc"], "job_link string, skill string")
+    known = spark.createDataFrame([("x", ["a"])], "job_link string, visible array<string>")
+    plan = guidance.suggest_skills(known, training, k=2)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
