@@ -7,9 +7,9 @@ divisible by 5); the others train.  Models are Spark ML pipelines (hashed
 bag-of-words features and multinomial logistic regression), so training
 is a distributed tree aggregation and scoring a narrow map.
 
-Per-posting token sets are built from distinct (posting, token) pairs, so
-a posting's feature list is bounded by the vocabulary, however many rows
-or summaries it has.
+A posting's tokens are made where its rows have met, so titles, skill lists and
+summaries are shuffled, never single tokens.  The features are stored once for
+all passes of the training and for scoring.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.text import WHITESPACE_CLASS, normalize_text, strip_ws
+from jobmart.operators.joins import materialize
 from jobmart.operators.ranking import top_k_per_group
 from jobmart.plans.common import posting_skills
 from jobmart.plans.deliveries import latest_postings
@@ -53,27 +54,50 @@ def _with_bigrams(words: Column, prefix: str) -> Column:
     return F.concat(unigrams, F.when(n > 1, bigrams).otherwise(F.array().cast("array<string>")))
 
 
-def _token_sets(pairs: DataFrame) -> DataFrame:
-    """Per posting, the list of its distinct tokens from (job_link, token) rows."""
-    return pairs.distinct().groupBy("job_link").agg(F.collect_list("token").alias("tokens"))
+def _summary_tokens(texts: DataFrame) -> DataFrame:
+    """Per posting, the distinct tokens of its summaries, from (job_link, job_summary) rows.
 
+    Most postings have one text, whose tokens are taken as they are.  Only where
+    texts differ are tokens brought together row by row, so that a posting's list
+    is bounded by the vocabulary, however many summaries it has.
+    """
+    ends = texts.groupBy("job_link").agg(F.min("job_summary").alias("job_summary"), F.max("job_summary").alias("_last"))
+    tokens = F.array_distinct(_with_bigrams(_words(F.col("job_summary")), "d"))
+    single = ends.filter(F.col("job_summary") == F.col("_last")).select("job_link", tokens.alias("tokens"))
+    several = ends.filter(F.col("job_summary") != F.col("_last")).select("job_link")
+    met = (
+        texts.join(several, "job_link", "left_semi")
+        .select("job_link", F.explode(tokens).alias("token"))
+        .distinct()
+        .groupBy("job_link")
+        .agg(F.collect_list("token").alias("tokens"))
+    )
+    return single.unionByName(met)
 
-def _with_tokens(examples: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Add each posting's tokens; one without any has an empty list."""
+
+def _examples(labelled: DataFrame, label_col: str, tokens: DataFrame) -> DataFrame:
+    """Labelled postings with the tokens of their ``text`` and their own ``tokens``, if any."""
     none = F.array().cast("array<string>")
-    return examples.join(tokens, "job_link", "left").withColumn("tokens", F.coalesce("tokens", none))
+    own = F.array_distinct(_with_bigrams(_words(F.col("text")), "t"))
+    return labelled.join(tokens, "job_link", "left").select(
+        "job_link",
+        label_col,
+        is_held_out().alias("held_out"),
+        F.concat(F.coalesce(own, none), F.coalesce("tokens", none)).alias("tokens"),
+    )
 
 
 def _fit_predict(examples: DataFrame, label_col: str) -> DataFrame:
     """Train on the non-held-out examples and label the held-out ones; the
     held-out labels are dropped before scoring and never reach the model."""
+    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
+    examples, _ = materialize(tf.transform(examples).drop("tokens"), "features")
     train = examples.filter(~F.col("held_out"))
     test = examples.filter(F.col("held_out")).drop(label_col)
     indexer = StringIndexer(inputCol=label_col, outputCol="label", stringOrderType="alphabetAsc").fit(train)
-    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
     lr = LogisticRegression(maxIter=12, regParam=0.01, family="multinomial", tol=1e-4)
-    model = lr.fit(tf.transform(indexer.transform(train)))
-    scored = model.transform(tf.transform(test))
+    model = lr.fit(indexer.transform(train))
+    scored = model.transform(test)
     to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
     return to_label.transform(scored).select("job_link", "predicted")
 
@@ -87,13 +111,10 @@ def predict_job_level(postings: DataFrame, skills: DataFrame) -> DataFrame:
         F.concat_ws(" ", "job_title", "search_position").alias("text"),
     )
     labelled = current.filter(F.col("level").isin(*LEVELS))
-    text_tokens = labelled.select("job_link", F.explode(_with_bigrams(_words(F.col("text")), "t")).alias("token"))
-    skill_tokens = posting_skills(postings, skills).join(labelled.select("job_link"), "job_link", "left_semi").select(
-        "job_link", F.concat(F.lit("s:"), F.col("skill")).alias("token")
+    tokens = posting_skills(postings, skills).groupBy("job_link").agg(
+        F.collect_list(F.concat(F.lit("s:"), F.col("skill"))).alias("tokens")
     )
-    tokens = _token_sets(text_tokens.unionByName(skill_tokens))
-    examples = labelled.select("job_link", "level", is_held_out().alias("held_out"))
-    return _fit_predict(_with_tokens(examples, tokens), "level")
+    return _fit_predict(_examples(labelled, "level", tokens), "level")
 
 
 def predict_work_type(postings: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -108,13 +129,7 @@ def predict_work_type(postings: DataFrame, summaries: DataFrame) -> DataFrame:
     labelled = current.filter(F.col("work_type").isin(*WORK_TYPES)).join(
         texts.select("job_link").distinct(), "job_link", "left_semi"
     )
-    title_tokens = labelled.select("job_link", F.explode(_with_bigrams(_words(F.col("text")), "t")).alias("token"))
-    summary_tokens = texts.join(labelled.select("job_link"), "job_link", "left_semi").select(
-        "job_link", F.explode(F.array_distinct(_with_bigrams(_words(F.col("job_summary")), "d"))).alias("token")
-    )
-    tokens = _token_sets(title_tokens.unionByName(summary_tokens))
-    examples = labelled.select("job_link", "work_type", is_held_out().alias("held_out"))
-    return _fit_predict(_with_tokens(examples, tokens), "work_type")
+    return _fit_predict(_examples(labelled, "work_type", _summary_tokens(texts)), "work_type")
 
 
 def skill_extraction_model(

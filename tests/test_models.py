@@ -39,6 +39,16 @@ def test_work_type_accuracy_and_remote_recall(spark, sf001):
     assert sum(r.predicted == "Remote" for r in remote) / len(remote) >= 0.55
 
 
+def test_summary_tokens_of_one_text_are_not_shuffled(spark):
+    # Made-up summaries; "b" has two different ones, "a" the same one twice.
+    rows = [("a", "Night work"), ("a", "Night work"), ("b", "day work"), ("b", "work remote")]
+    found = models._summary_tokens(spark.createDataFrame(rows, "job_link string, job_summary string"))
+    assert {r.job_link: sorted(r.tokens) for r in found.collect()} == {
+        "a": ["d2:night work", "d:night", "d:work"],
+        "b": ["d2:day work", "d2:work remote", "d:day", "d:remote", "d:work"],
+    }
+
+
 def test_skill_extraction_beats_raw_mentions(spark, sf001):
     from jobmart.plans.common import posting_skills
     from jobmart.plans.summaries import skills_from_summaries
