@@ -55,6 +55,16 @@ def posting_dates(postings: DataFrame) -> DataFrame:
     return posting_values(postings, parse_date10("first_seen"), "first_seen")
 
 
+def _lists_by_link(skills: DataFrame) -> DataFrame:
+    """The raw skill lists, those of a link together."""
+    return skills.select("job_link", "job_skills").repartition("job_link")
+
+
+def _split_lists(lists: DataFrame) -> DataFrame:
+    """Distinct (job_link, skill) of lists that are dealt by link."""
+    return lists.select("job_link", F.explode(normalized_skill_set("job_skills")).alias("skill")).distinct()
+
+
 def skill_pairs(skills: DataFrame) -> DataFrame:
     """Distinct (job_link, skill) over all skills rows, known postings or not.
 
@@ -62,8 +72,7 @@ def skill_pairs(skills: DataFrame) -> DataFrame:
     pairs, with their long links, are then never shuffled, neither to find
     repeats nor to join them on ``job_link``.
     """
-    lists = skills.select("job_link", "job_skills").repartition("job_link")
-    return lists.select("job_link", F.explode(normalized_skill_set("job_skills")).alias("skill")).distinct()
+    return _split_lists(_lists_by_link(skills))
 
 
 def posting_skills(postings: DataFrame, skills: DataFrame) -> DataFrame:
@@ -73,12 +82,10 @@ def posting_skills(postings: DataFrame, skills: DataFrame) -> DataFrame:
     written earlier (a table with a ``skill`` column): jobs computing many
     reports derive the pairs once and pass them to every plan.
 
-    Pairs are de-duplicated before they are matched to postings, so the join on
-    ``job_link`` sees at most one row per pair even for a link repeated in a
-    large share of the rows.  The match is an inner
-    join with the distinct links rather than a semi-join: the optimizer would
-    push a semi-join below the de-duplication and shuffle raw rows by link.
+    Lists are matched to postings before they are split, so the join on
+    ``job_link`` sorts a row per list and not one per skill.  It meets each
+    posting once, so a link repeated in a large share of the rows is not multiplied.
     """
     if "skill" in skills.columns:
         return skills.select("job_link", "skill")
-    return skill_pairs(skills).join(posting_links(postings), "job_link")
+    return _split_lists(_lists_by_link(skills).join(posting_links(postings), "job_link"))

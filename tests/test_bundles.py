@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from jobmart.plans.bundles import skill_bundles
+from jobmart.plans.bundles import _grown, _often_held, skill_bundles
 from jobmart.plans.common import posting_links, posting_skills
 from jobmart.sources.tables import Deliveries
 
@@ -45,3 +45,9 @@ def test_share_is_of_all_postings(spark):
     assert [tuple(r) for r in skill_bundles(postings, skills, 20).collect()] == [("go, r, sql", 3, 2)]
     assert skill_bundles(postings, skills, 20.1).collect() == []
     assert skill_bundles(postings.limit(0), skills).collect() == []
+
+
+def test_sets_are_counted_over_all_tasks(spark):
+    lists = spark.createDataFrame([([1, 2, 3, 9],)] * 70 + [([2, 3, 4],)] * 3 + [([1, 2, 4],)], "items array<int>").repartition(3)
+    assert _grown([(1, 2), (1, 3), (2, 3), (2, 4), (3, 4), (3, 9)]) == [(1, 2, 3), (2, 3, 4)]
+    assert _often_held(lists, [(1, 2, 3), (2, 3, 4), (1, 2, 4), (3, 4, 12)], 3) == {(1, 2, 3): 70, (2, 3, 4): 3}
