@@ -321,8 +321,13 @@ def company_skill_gaps(
 
 def skill_rollup(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """Demand per (country, position, skill) with country subtotals (level 1)
-    and per-skill grand totals (level 2), all distinct-posting counts."""
-    pairs = (
+    and per-skill grand totals (level 2), all distinct-posting counts.
+
+    A posting found at several positions is marked once per country and once
+    overall.  Subtotals add up these marks, so links are never compared once the
+    skills are joined, and only counts are shuffled.
+    """
+    places = (
         postings.filter(has_link())
         .select(
             "job_link",
@@ -332,8 +337,20 @@ def skill_rollup(postings: DataFrame, skills: DataFrame) -> DataFrame:
         .filter(F.col("country").isNotNull() & F.col("search_position").isNotNull())
         .distinct()
     )
-    joined = pairs.join(posting_skills(postings, skills), "job_link")
-    grouped = joined.groupingSets(
+    within = Window.partitionBy("job_link").orderBy("country", "search_position")
+    marked = places.withColumn("_before", F.lag("country").over(within)).select(
+        "job_link",
+        "country",
+        "search_position",
+        F.col("_before").isNull().cast("int").alias("_first"),
+        (~F.col("country").eqNullSafe(F.col("_before"))).cast("int").alias("_first_in_country"),
+    )
+    counts = (
+        marked.join(posting_skills(postings, skills), "job_link")
+        .groupBy("country", "search_position", "skill")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_first_in_country").alias("_in_country"), F.sum("_first").alias("_in_all"))
+    )
+    grouped = counts.groupingSets(
         [
             [F.col("country"), F.col("search_position"), F.col("skill")],
             [F.col("country"), F.col("skill")],
@@ -343,12 +360,15 @@ def skill_rollup(postings: DataFrame, skills: DataFrame) -> DataFrame:
         "search_position",
         "skill",
     ).agg(
-        F.count_distinct("job_link").alias("postings"),
+        F.sum("_n").alias("_n"),
+        F.sum("_in_country").alias("_in_country"),
+        F.sum("_in_all").alias("_in_all"),
         (F.grouping("country") + F.grouping("search_position")).alias("_level"),
     )
     level = F.col("_level")
+    found = F.when(level == 0, F.col("_n")).when(level == 1, F.col("_in_country")).otherwise(F.col("_in_all"))
     return grouped.select(
-        level.cast("int").alias("level"), "country", "search_position", "skill", "postings"
+        level.cast("int").alias("level"), "country", "search_position", "skill", found.alias("postings")
     )
 
 

@@ -66,3 +66,9 @@ def test_posting_skill_pairs_are_never_shuffled(spark, sf001):
 def test_skill_lists_meet_their_postings_before_they_are_split(spark, sf001):
     tree = _plan(queries.posting_skills(spark, sf001)).split("\n\n")[0]
     assert tree.index("Generate") < tree.index("Join")
+
+
+def test_rollup_never_compares_links_of_skills(spark, sf001):
+    plan = _plan(queries.skill_rollup(spark, sf001))
+    shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert shuffles and not [keys for keys in shuffles if "skill#" in keys and "job_link#" in keys]
