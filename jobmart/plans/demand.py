@@ -206,29 +206,30 @@ def emerging_skills(
     c: str = "2024-04-01",
     k: int = 20,
 ) -> DataFrame:
-    """Skills whose share of postings grew most from window [a, b) to [b, c)."""
-    dates = posting_dates(postings)
-    pairs = posting_skills(postings, skills)
-    skilled = pairs.select("job_link").distinct()
-
-    def window_share(lo: str, hi: str, name: str) -> DataFrame:
-        in_window = (
-            dates.filter((F.col("first_seen") >= F.lit(lo).cast("date")) & (F.col("first_seen") < F.lit(hi).cast("date")))
-            .select("job_link")
-            .distinct()
-            .join(skilled, "job_link", "left_semi")
-        )
-        total = in_window.select(F.count(F.lit(1))).scalar()
-        counts = _count(pairs.join(in_window, "job_link", "left_semi"), ["skill"], "_n")
-        return counts.select("skill", F.try_divide(F.col("_n"), total).cast("double").alias(name))
+    """Skills whose share of postings grew most from window [a, b) to [b, c).
 
-    early = window_share(a, b, "early_share")
-    late = window_share(b, c, "late_share")
-    both = early.join(late, "skill", "full").select(
-        "skill",
-        F.coalesce("early_share", F.lit(0.0)).alias("early_share"),
-        F.coalesce("late_share", F.lit(0.0)).alias("late_share"),
+    Each posting is marked with the windows it was first seen in, so one pass over
+    the skills counts both windows."""
+    day = F.col("first_seen")
+    start, middle, end = (F.lit(x).cast("date") for x in (a, b, c))
+    seen = (
+        posting_dates(postings)
+        .groupBy("job_link")
+        .agg(
+            F.max(((day >= start) & (day < middle)).cast("int")).alias("early"),
+            F.max(((day >= middle) & (day < end)).cast("int")).alias("late"),
+        )
+        .filter("early + late > 0")
     )
+    held, _ = materialize(seen.join(posting_skills(postings, skills), "job_link"), "window-skills")
+    sums = F.sum("early").alias("early"), F.sum("late").alias("late")
+    totals = held.select("job_link", "early", "late").distinct().agg(*sums).first()
+
+    def share(window: str) -> Column:
+        found = F.try_divide(F.col(window), F.lit(totals[window])).cast("double")
+        return F.coalesce(found, F.lit(0.0)).alias(f"{window}_share")
+
+    both = held.groupBy("skill").agg(*sums).select("skill", share("early"), share("late"))
     both = both.withColumn("growth", F.col("late_share") - F.col("early_share"))
     ranked = top_k(both, [F.col("growth").desc(), F.col("skill").asc()], k)
     return ranked.select(F.col("rank").cast("int"), "skill", "early_share", "late_share", "growth")
