@@ -116,10 +116,11 @@ def test_search_reads_only_its_words(spark, odd, tmp_path):
     assert re.search(r"PartitionFilters: \[[^\]]*folder#\d+ = \d+", plan) and "EqualTo(word,nurse)" in plan
 
 
-def test_index_counts_words_where_their_texts_are(spark, odd, tmp_path, monkeypatch):
+def test_index_counts_words_where_their_texts_are(spark, tmp_path, monkeypatch):
     kept = []
     monkeypatch.setattr(ranked_search, "materialize", lambda df, purpose: kept.append(df) or (df, 0))
-    d = Deliveries(spark, odd)
-    ranked_search.build_index(d.postings, d.summaries, VersionedTables(spark, str(tmp_path)))
+    postings = spark.createDataFrame([("a",), ("b",)], "job_link string")
+    summaries = spark.createDataFrame([("a", "Night shift, night"), ("b", "day shift")], "job_link string, job_summary string")
+    ranked_search.build_index(postings, summaries, VersionedTables(spark, str(tmp_path)))
     shuffles = re.findall(r"hashpartitioning\((.*?), \d+", kept[0]._jdf.queryExecution().executedPlan().toString())
     assert shuffles and not [keys for keys in shuffles if "word#" in keys or "job_summary#" in keys]
