@@ -28,6 +28,7 @@ from jobmart.plans.common import (
     posting_links,
     posting_skills,
     posting_trimmed,
+    skill_pairs,
 )
 
 def by_demand() -> list[Column]:
@@ -465,13 +466,10 @@ def skill_pair_lift(
 
 def skill_vocabulary(skills: DataFrame) -> DataFrame:
     """Every normalized skill with its links, raw spellings and commonest spelling."""
-    tokens = skills.select(
-        "job_link", F.explode(F.split(F.col("job_skills"), ",", -1)).alias("token")
-    ).filter(F.col("job_skills").isNotNull())
+    tokens = skills.select(F.explode(F.split(F.col("job_skills"), ",", -1)).alias("token"))
     tokens = tokens.withColumn("skill", normalize_skill("token")).filter(F.col("skill") != "")
-    links = _count(
-        tokens.filter(has_link()).select("skill", "job_link").distinct(), ["skill"], "links"
-    )
+    # Pairs are made link by link, so a task holds those of its own links only.
+    links = _count(skill_pairs(skills.filter(has_link())), ["skill"], "links")
     spelled = _count(tokens, ["skill", "token"], "n")
     best = spelled.groupBy("skill").agg(F.count(F.lit(1)).alias("spellings"))
     # Commonest spelling, ties to the smallest: order by count desc, token asc.

@@ -76,3 +76,9 @@ def test_rollup_never_compares_links_of_skills(spark, sf001):
 
 def test_emerging_skills_split_the_lists_once(spark, sf001):
     assert "job_skills" not in _plan(queries.emerging_skills(spark, sf001))
+
+
+def test_vocabulary_finds_repeats_link_by_link(spark, sf001):
+    plan = _plan(queries.skill_vocabulary(spark, sf001))
+    shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert shuffles and not [keys for keys in shuffles if "skill#" in keys and "job_link#" in keys]
