@@ -55,9 +55,18 @@ def posting_dates(postings: DataFrame) -> DataFrame:
     return posting_values(postings, parse_date10("first_seen"), "first_seen")
 
 
+def dealt_by_link(df: DataFrame) -> DataFrame:
+    """Rows of a link together, in as many parts as the session's shuffles have.
+
+    The number is given, or adaptive execution would merge parts by their packed
+    size, and splitting the lists of a merged part takes many times that memory.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "job_link")
+
+
 def _lists_by_link(skills: DataFrame) -> DataFrame:
     """The raw skill lists, those of a link together."""
-    return skills.select("job_link", "job_skills").repartition("job_link")
+    return dealt_by_link(skills.select("job_link", "job_skills"))
 
 
 def _split_lists(lists: DataFrame) -> DataFrame:

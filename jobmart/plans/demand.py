@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from jobmart.operators.joins import materialize
 from jobmart.sources.sinks import write_table
 from jobmart.operators.ranking import top_k, top_k_per_group
 from jobmart.plans.common import (
+    dealt_by_link,
     has_link,
     posting_countries,
     posting_dates,
@@ -31,6 +33,12 @@ from jobmart.plans.common import (
     skill_pairs,
 )
 
+# What the dashboard's reports read of a posting.
+DASHBOARD_COLUMNS = (
+    "job_link", "company", "first_seen", "search_city", "search_country", "search_position", "job_level", "job_type",
+)
+
+
 def by_demand() -> list[Column]:
     """Ranking order of skills: most postings first, then skill by code point."""
     return [F.col("postings").desc(), F.col("skill").asc()]
@@ -491,13 +499,15 @@ def refresh_dashboard(postings: DataFrame, skills: DataFrame, out: str) -> DataF
     its previous version, and return (table_name, rows) as written.
 
     The (posting, skill) pairs, the most expensive input of every report,
-    are derived once and written to ``<out>/posting_skills``; every report
-    then reads those files instead of exploding the skills text again.
+    are derived once and written to ``<out>/posting_skills``.  They and the
+    postings stay on the executors' disks, dealt by link, until all reports are
+    written: a report joins them where they are and shuffles only its counts.
     """
     spark = postings.sparkSession
     base = out.rstrip("/")
-    write_table(posting_skills(postings, skills), f"{base}/posting_skills")
-    pairs = spark.read.parquet(f"{base}/posting_skills")
+    pairs = posting_skills(postings, skills).persist(StorageLevel.DISK_ONLY)
+    postings = dealt_by_link(postings.select(*DASHBOARD_COLUMNS).distinct()).persist(StorageLevel.DISK_ONLY)
+    write_table(pairs, f"{base}/posting_skills")
     reports = {
         "top_skills": top_skills(postings, pairs),
         "top_skills_by_country": top_skills_by_country(postings, pairs),
@@ -511,6 +521,8 @@ def refresh_dashboard(postings: DataFrame, skills: DataFrame, out: str) -> DataF
     }
     for name, df in reports.items():
         write_table(df, f"{base}/{name}")
+    pairs.unpersist()
+    postings.unpersist()
     written = ["posting_skills", *reports]
     parts = [
         spark.read.parquet(f"{base}/{name}")

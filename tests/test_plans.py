@@ -10,6 +10,7 @@ import re
 import pytest
 
 from jobmart import queries
+from jobmart.plans import demand
 
 # Queries that only read and compute (writers and iterative jobs run work
 # while their plan is being built, so they are checked by their own tests).
@@ -82,3 +83,27 @@ def test_vocabulary_finds_repeats_link_by_link(spark, sf001):
     plan = _plan(queries.skill_vocabulary(spark, sf001))
     shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
     assert shuffles and not [keys for keys in shuffles if "skill#" in keys and "job_link#" in keys]
+
+
+def _shuffled_columns(plan: str) -> list[str]:
+    """The columns of the rows that each shuffle moves."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]", plan)
+
+
+def test_dashboard_reports_shuffle_counts_not_pairs(spark, sf001, monkeypatch):
+    plans = {}
+    write = demand.write_table
+
+    def explained(df, path):
+        plans[path.rsplit("/", 1)[1]] = _plan(df)
+        write(df, path)
+
+    monkeypatch.setattr(demand, "write_table", explained)
+    queries.refresh_dashboard(spark, sf001)
+    for name in ("top_skills_by_country", "top_skills_by_city", "top_skills_by_level", "skill_monthly_trend"):
+        shuffled = _shuffled_columns(plans[name])
+        assert shuffled and not [columns for columns in shuffled if "job_link#" in columns and " skill#" in columns], name
+
+
+def test_skill_lists_stay_in_all_parts(spark, sf001):
+    assert "REPARTITION_BY_NUM" in _plan(queries.posting_skills(spark, sf001))
