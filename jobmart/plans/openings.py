@@ -71,16 +71,17 @@ def time_to_fill(postings: DataFrame, skills: DataFrame, checks: DataFrame) -> D
     that closed then.  Groups are reduced to a histogram of day counts first,
     so a large one is never sorted posting by posting.
     """
-    lives = posting_lifetimes(postings, checks).filter("days_open >= 0")
-    values = posting_countries(postings).select("job_link", F.lit("country").alias("dimension"), F.col("country").alias("value"))
-    values = values.unionByName(
-        posting_skills(postings, skills).select("job_link", F.lit("skill").alias("dimension"), F.col("skill").alias("value"))
-    )
+    lives = posting_lifetimes(postings, checks).filter("days_open >= 0").select("job_link", "days_open", "closed_day")
     group = ["dimension", "value"]
-    histogram = (
-        values.join(lives.select("job_link", "days_open", "closed_day"), "job_link")
-        .groupBy(*group, "days_open")
-        .agg(F.count(F.lit(1)).alias("n"), F.count("closed_day").alias("c"))
+
+    def counted(values: DataFrame, name: str) -> DataFrame:
+        found = values.join(lives, "job_link").groupBy(F.col(name).alias("value"), "days_open")
+        return found.agg(F.count(F.lit(1)).alias("n"), F.count("closed_day").alias("c")).withColumn("dimension", F.lit(name))
+
+    # Each dimension is counted on its own: skills are made where their link's
+    # lifetime is, and only counts are shuffled after.
+    histogram = counted(posting_countries(postings), "country").unionByName(
+        counted(posting_skills(postings, skills), "skill")
     )
     longer = Window.partitionBy(*group).orderBy(F.desc("days_open"))
     shorter = Window.partitionBy(*group).orderBy("days_open")

@@ -105,5 +105,10 @@ def test_dashboard_reports_shuffle_counts_not_pairs(spark, sf001, monkeypatch):
         assert shuffled and not [columns for columns in shuffled if "job_link#" in columns and " skill#" in columns], name
 
 
+def test_time_to_fill_shuffles_counts_not_pairs(spark, sf001):
+    shuffled = _shuffled_columns(_plan(queries.time_to_fill(spark, sf001)))
+    assert shuffled and not [columns for columns in shuffled if "job_link#" in columns and "value#" in columns]
+
+
 def test_skill_lists_stay_in_all_parts(spark, sf001):
     assert "REPARTITION_BY_NUM" in _plan(queries.posting_skills(spark, sf001))
