@@ -13,7 +13,7 @@ share of all rows are collapsed before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions.parsing import parse_date10
@@ -74,14 +74,28 @@ def _split_lists(lists: DataFrame) -> DataFrame:
     return lists.select("job_link", F.explode(normalized_skill_set("job_skills")).alias("skill")).distinct()
 
 
-def skill_pairs(skills: DataFrame) -> DataFrame:
+def skill_pairs(skills: DataFrame, details: DataFrame | None = None) -> DataFrame:
     """Distinct (job_link, skill) over all skills rows, known postings or not.
 
     The lists travel whole and are split where all lists of a link have met.  The
     pairs, with their long links, are then never shuffled, neither to find
     repeats nor to join them on ``job_link``.
+
+    With ``details``, distinct rows of (job_link, ...), every one of them is paired
+    with its link's skills.  Lists meet them before they are split, so the many
+    pairs aren't sorted for a join.  Only a further list of a link can repeat its
+    skills; pairs of all other links pass on without being held in memory.
     """
-    return _split_lists(_lists_by_link(skills))
+    lists = _lists_by_link(skills)
+    if details is None:
+        return _split_lists(lists)
+    met = F.count(F.lit(1)).over(Window.partitionBy(*details.columns))
+    detailed = lists.join(details, "job_link").withColumn("_lists", met)
+
+    def split(part: DataFrame) -> DataFrame:
+        return part.select(*details.columns, F.explode(normalized_skill_set("job_skills")).alias("skill"))
+
+    return split(detailed.filter("_lists = 1")).unionByName(split(detailed.filter("_lists > 1")).distinct())
 
 
 def posting_skills(postings: DataFrame, skills: DataFrame) -> DataFrame:

@@ -35,11 +35,15 @@ def _current_rows(store: VersionedTables, links: DataFrame) -> DataFrame:
     return greatest_per_key(reduce(DataFrame.unionByName, logged), ["job_link"], [F.col("_version")], POSTING_COLUMNS)
 
 
-def _counts(rows: DataFrame, skills: DataFrame, weight: int) -> DataFrame:
-    """``weight`` for every country and skill of these postings."""
-    located = rows.select("job_link", non_blank("search_country").alias("country")).filter("country IS NOT NULL")
-    pairs = skill_pairs(skills.join(located, "job_link", "left_semi"))
-    return located.join(pairs, "job_link").select(*COUNT_KEY, F.lit(weight).cast("long").alias("postings"))
+def _changes(before: DataFrame, changed: DataFrame, skills: DataFrame) -> DataFrame:
+    """1 for every country and skill that a changed posting now counts in, -1 for
+    those it no longer counts in.  One that stays in its country changes neither."""
+    country = non_blank("search_country")
+    now, was = changed.select("job_link", country.alias("now")), before.select("job_link", country.alias("was"))
+    moved = now.join(was, "job_link", "left").filter(~F.col("now").eqNullSafe(F.col("was")))
+    ends = [F.struct(F.col(c).alias("country"), F.lit(n).cast("long").alias("postings")) for c, n in (("now", 1), ("was", -1))]
+    located = moved.select("job_link", F.inline(F.array(*ends))).filter("country IS NOT NULL")
+    return skill_pairs(skills, located).select(*COUNT_KEY, "postings")
 
 
 def apply_delivery(store: VersionedTables, delivery: DataFrame, skills: DataFrame) -> DataFrame:
@@ -59,8 +63,7 @@ def apply_delivery(store: VersionedTables, delivery: DataFrame, skills: DataFram
     before, _ = materialize(before, "rows-before")
     after = upsert_postings(before, delivery).select(*POSTING_COLUMNS)
     changed, _ = materialize(after.exceptAll(before), "rows-changed")
-    replaced = before.join(changed, "job_link", "left_semi")
-    changes = _counts(changed, skills, 1).unionByName(_counts(replaced, skills, -1))
+    changes = _changes(before, changed, skills)
     known = changes if first else changes.unionByName(store.read("counts"))
     counts = known.groupBy(*COUNT_KEY).agg(F.sum("postings").alias("postings"))
     store.publish(max(store.versions(), default=0) + 1, {"changed_postings": changed, "counts": counts})

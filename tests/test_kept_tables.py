@@ -72,6 +72,32 @@ def test_demand_before_and_after_the_second_delivery(spark, odd):
     assert all(r.postings or r.postings_before for r in rows)
 
 
+def test_pairs_with_details(spark):
+    # Made-up lists: repeated within a list, in a further list, and missing.
+    lists = [("a", "SQL, sql ,Python"), ("a", "python,Go"), ("b", "SQL"), ("b", "SQL"), ("c", None), ("d", ",Go"), ("e", "Go")]
+    skills = spark.createDataFrame(lists, "job_link string, job_skills string")
+    details = spark.createDataFrame(
+        [("a", "Chile"), ("a", "Peru"), ("b", "Chile"), ("c", "Chile"), ("d", None), ("x", "Peru"), (None, "Peru")],
+        "job_link string, country string",
+    )
+    found = sorted(map(tuple, skill_pairs(skills, details).collect()), key=str)
+    a = [("a", country, skill) for country in ("Chile", "Peru") for skill in ("go", "python", "sql")]
+    assert found == [*a, ("b", "Chile", "sql"), ("d", None, "go")]
+
+
+def test_demand_changes_need_no_join_of_pairs(spark, odd):
+    d = Deliveries(spark, odd)
+    first = deliveries.latest_postings(d.postings)
+    moved = first.withColumn("search_country", F.when(F.xxhash64("job_link") % 2 == 0, "Atlantis").otherwise(F.col("search_country")))
+    changes = demand_refresh._changes(first, moved, d.skills)
+    plan = changes._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join")
+    before, after = Counter(recount(first, d.skills)), Counter(recount(moved, d.skills))
+    after.subtract(before)
+    total = changes.groupBy(*demand_refresh.COUNT_KEY).agg(F.sum("postings").alias("postings"))
+    assert as_counts(total) == {key: n for key, n in after.items() if n}
+
+
 def plain_search(links, summaries, query, k):
     documents = defaultdict(set)
     for link, text in summaries:
