company_skill_gaps: shuffle sums per employer and skill only

Symptom: Finding the skills that an employer lacks shuffled about fifteen times its input.
Evidence: Every employer's positions were joined to all skills there, and these rows were shuffled three times. Postings and skills were also paired twice, once for the employers and once for everyone.
Fix: Everyone's and the employer's own postings are now weighted and added up apart, so one shuffle of sums per employer and skill remains. One pass over the skill lists counts both, and skills that are rare at every position are left out before employers meet them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1665 -> 909 s, shuffle 9.60 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.04 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 423 -> 537 MB; at 6 GB of input CPU 7607 -> 3909 s, shuffle 42.37 -> 23.62 GB, spill 0.17 -> 0.04 GB, read 8.41 -> 6.08 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1678 -> 1042 MB; with hot keys, at 1 GB of input CPU 1731 -> 874 s, shuffle 9.23 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.04 GB, longest task 9 -> 20 s, peak JVM execution memory of a task 423 -> 537 MB.

@@ -98,7 +98,7 @@ def skill_pairs(skills: DataFrame, details: DataFrame | None = None) -> DataFram
     return split(detailed.filter("_lists = 1")).unionByName(split(detailed.filter("_lists > 1")).distinct())
 
 
-def posting_skills(postings: DataFrame, skills: DataFrame) -> DataFrame:
+def posting_skills(postings: DataFrame, skills: DataFrame, details: DataFrame | None = None) -> DataFrame:
     """Distinct (job_link, skill) pairs of the postings delivery.
 
     ``skills`` is the raw skills delivery, or the pairs themselves as
@@ -108,7 +108,13 @@ def posting_skills(postings: DataFrame, skills: DataFrame) -> DataFrame:
     Lists are matched to postings before they are split, so the join on
     ``job_link`` sorts a row per list and not one per skill.  It meets each
     posting once, so a link repeated in a large share of the rows is not multiplied.
+
+    ``details`` are distinct rows of (job_link, ...) about these postings, which
+    are paired with the skills as in ``skill_pairs``.
     """
     if "skill" in skills.columns:
-        return skills.select("job_link", "skill")
+        pairs = skills.select("job_link", "skill")
+        return pairs if details is None else details.join(pairs, "job_link")
+    if details is not None:
+        return skill_pairs(skills, details)
     return _split_lists(_lists_by_link(skills).join(posting_links(postings), "job_link"))

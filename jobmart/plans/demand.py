@@ -285,9 +285,10 @@ def company_skill_gaps(
 
     The peers' share of a skill at each position is weighted by the employer's
     own postings there, so that employers are compared on their own mix of
-    positions.  An employer's positions meet only skills that could reach
-    ``min_share`` at one of them; skills below it everywhere can't reach it on
-    average.
+    positions.  The weighted postings of everyone and those of the employer itself
+    are added up apart, so only sums per employer and skill are shuffled.  Skills
+    below ``min_share`` at every position can't reach it on average and are left
+    out before employers meet them.
     """
     held = (
         postings.filter(has_link())
@@ -295,35 +296,55 @@ def company_skill_gaps(
         .dropna()
         .distinct()
     )
+    by_position = Window.partitionBy("job_link").orderBy("position")
+    first = ~F.lag("position").over(by_position).eqNullSafe(F.col("position"))
+    held, _ = materialize(held.withColumn("first", first), "postings-at-positions")
+    at_position = held.filter("first")
     large = _count(company_postings(postings), ["company"]).filter(F.col("postings") >= min_postings).select("company")
-    own = held.join(large, "company", "left_semi")
-    at_position = held.select("job_link", "position").distinct()
-    pairs = posting_skills(postings, skills)
-    own_skills = _count(own.join(pairs, "job_link"), ["company", "position", "skill"], "own_with")
-    all_skills = _count(at_position.join(pairs, "job_link"), ["position", "skill"], "all_with")
 
     places = (
-        _count(own, ["company", "position"], "n")
+        _count(held.join(large, "company", "left_semi"), ["company", "position"], "n")
         .join(_count(at_position, ["position"], "n_all"), "position")
         .filter("n_all > n")
+        .withColumn("weight", F.col("n") / (F.col("n_all") - F.col("n")))
+        .withColumn("total", F.sum("n").over(Window.partitionBy("company")))
     )
     places, _ = materialize(places, "employer-positions")
-    totals = places.groupBy("company").agg(F.sum("n").alias("total"))
-    met = places.join(all_skills, "position")
-    possible = met.filter(F.col("all_with") >= min_share * (F.col("n_all") - F.col("n")) * (1 - 1e-9))
-    candidates = possible.select("company", "skill").distinct()
-    peers = (F.col("all_with") - F.coalesce("own_with", F.lit(0))) / (F.col("n_all") - F.col("n"))
+
+    # Everyone's postings have no company here, so one pass over the skills counts both.
+    own = held.join(places, ["company", "position"]).select("job_link", "company", "position", "weight")
+    everyone = at_position.select("job_link", F.lit(None).cast("string").alias("company"), "position", F.lit(1.0).alias("weight"))
+    counts = (
+        posting_skills(postings, skills, own.unionByName(everyone))
+        .groupBy("company", F.when(F.col("company").isNull(), F.col("position")).alias("position"), "skill")
+        .agg(F.count(F.lit(1)).alias("postings"), F.sum("weight").alias("weighted"))
+    )
+    counts, _ = materialize(counts, "skill-counts")
+
+    fewest_peers = places.groupBy("position").agg(F.min(F.col("n_all") - F.col("n")).alias("peers"))
+    reaches = F.col("postings") >= min_share * F.col("peers") * (1 - 1e-9)
+    common = (
+        counts.filter("company IS NULL")
+        .drop("company")
+        .join(fewest_peers, "position")
+        .withColumn("common", F.max(reaches).over(Window.partitionBy("skill")))
+        .filter("common")
+    )
+    all_weighted = places.join(common, "position").select(
+        "company", "skill", "total", F.lit(0).cast("long").alias("own"), (F.col("weight") * F.col("postings")).alias("peers")
+    )
+    own_weighted = counts.filter("company IS NOT NULL").select(
+        "company", "skill", F.lit(None).cast("long").alias("total"), F.col("postings").alias("own"), (-F.col("weighted")).alias("peers")
+    )
     shares = (
-        met.join(candidates, ["company", "skill"], "left_semi")
-        .join(own_skills, ["company", "position", "skill"], "left")
+        all_weighted.unionByName(own_weighted)
         .groupBy("company", "skill")
-        .agg(F.sum("own_with").alias("_own"), F.sum(F.col("n") * peers).alias("_peers"))
-        .join(totals, "company")
+        .agg(F.max("total").alias("total"), F.sum("own").alias("own"), F.sum("peers").alias("peers"))
         .select(
             "company",
             "skill",
-            (F.coalesce("_own", F.lit(0)) / F.col("total")).alias("own_share"),
-            (F.col("_peers") / F.col("total")).alias("peer_share"),
+            (F.col("own") / F.col("total")).alias("own_share"),
+            (F.col("peers") / F.col("total")).alias("peer_share"),
         )
     )
     return shares.filter((F.col("peer_share") >= min_share) & (F.col("own_share") <= F.col("peer_share") / 2))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.parsing import processed_instant
 from jobmart.functions.text import strip_ws
+from jobmart.plans.common import posting_skills
 from jobmart.plans.deliveries import latest_postings
+from jobmart.plans.demand import company_skill_gaps
 from jobmart.plans.models import predict_job_level
 from jobmart.plans.similarity import company_skill_similarity
 from jobmart.schemas import POSTING_COLUMNS, RAW_POSTINGS_TEXT
@@ -98,3 +100,18 @@ def test_equally_similar_employers_order_by_name(spark):
     for r in found.orderBy("company", "rank").collect():
         names.setdefault(r.company, []).append(r.other_company)
     assert names == {f"Y{i}": [f"Y{j}" for j in range(1, 9) if j != i] for i in range(1, 9)}
+
+
+def test_skill_gaps_of_shared_and_repeated_postings(spark):
+    # Made-up postings, worked out by hand: e belongs to both employers, nobody else is at ops.
+    rows = [
+        ("a", "A", "dev"), ("a", "A", "ops"), ("b", " A ", "dev"), ("c", "B", "dev"), ("c", "B", "dev"), ("d", "B", " dev"),
+        ("e", "A", "dev"), ("e", "B", "dev"), ("f", None, "dev"), ("g", "B", " "), ("", "A", "dev"), (None, "A", "dev"),
+    ]
+    postings = spark.createDataFrame(rows, "job_link string, company string, search_position string")
+    lists = [("a", "sql"), ("b", None), ("c", "Go, SQL"), ("c", "go"), ("d", "go,,"), ("e", "rust"), ("f", "sql"), ("", "go")]
+    skills = spark.createDataFrame(lists, "job_link string, job_skills string")
+    found = company_skill_gaps(postings, skills, min_postings=2).collect()
+    assert [(r.company, r.skill, r.own_share, pytest.approx(r.peer_share)) for r in found] == [("A", "go", 0.0, 1.0)]
+    pairs = posting_skills(postings, skills)
+    assert company_skill_gaps(postings, pairs, min_postings=2).collect() == found

@@ -112,3 +112,8 @@ def test_time_to_fill_shuffles_counts_not_pairs(spark, sf001):
 
 def test_skill_lists_stay_in_all_parts(spark, sf001):
     assert "REPARTITION_BY_NUM" in _plan(queries.posting_skills(spark, sf001))
+
+
+def test_skill_gaps_shuffle_employers_and_skills_once(spark, sf001):
+    shuffled = [re.sub(r"#\w+", "", columns) for columns in _shuffled_columns(_plan(queries.company_skill_gaps(spark, sf001)))]
+    assert len([columns for columns in shuffled if "company" in columns and "skill" in columns]) == 1
